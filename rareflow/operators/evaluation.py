@@ -16,9 +16,16 @@ from rareflow.config import CONFUSION_CELLS
 from rareflow.functions.numeric import ratio_half_up
 from rareflow.operators import windows
 
-POS = F.col("Class") == F.lit(1)
-NEG = F.col("Class") == F.lit(0)
-FLAG = F.col("prediction") == F.lit(1.0)
+def _pos():
+    return F.col("Class") == F.lit(1)
+
+
+def _neg():
+    return F.col("Class") == F.lit(0)
+
+
+def _flag():
+    return F.col("prediction") == F.lit(1.0)
 
 
 def distinct_scores(scores: DataFrame) -> DataFrame:
@@ -34,8 +41,8 @@ def confusion_matrix(scored: DataFrame, model: str = "model") -> DataFrame:
 
 def _cells(scored: DataFrame, model: str) -> DataFrame:
     return scored.groupBy(model).agg(
-        F.count_if(POS & FLAG).alias("tp"), F.count_if(NEG & ~FLAG).alias("tn"),
-        F.count_if(NEG & FLAG).alias("fp"), F.count_if(POS & ~FLAG).alias("fn"),
+        F.count_if(_pos() & _flag()).alias("tp"), F.count_if(_neg() & ~_flag()).alias("tn"),
+        F.count_if(_neg() & _flag()).alias("fp"), F.count_if(_pos() & ~_flag()).alias("fn"),
         F.count(F.lit(1)).alias("_all"))
 
 
@@ -100,7 +107,7 @@ def _score_counts(scored: DataFrame, model: str, score: str) -> DataFrame:
     """Positives and negatives per (model, distinct score): the curves need nothing finer,
     and a heavily repeated score collapses to one row here."""
     return scored.where(F.col("Class").isin(0, 1)).groupBy(model, score).agg(
-        F.count_if(POS).alias("pos"), F.count_if(NEG).alias("neg"))
+        F.count_if(_pos()).alias("pos"), F.count_if(_neg()).alias("neg"))
 
 
 def auc_roc(scored: DataFrame, model: str = "model", score: str = "raw_score") -> DataFrame:
@@ -172,7 +179,7 @@ def score_lift_deciles(scored: DataFrame, model: str = "model", score: str = "ra
     sizes = rows.groupBy(model).agg(F.count(F.lit(1)).alias("_R"))
     tiled = ranked.join(sizes, model).withColumn("tile", windows.ntile_of_position(F.col("pos"), F.col("_R"), n))
     per_tile = tiled.groupBy(model, "tile").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(POS).alias("frauds"),
+        F.count(F.lit(1)).alias("rows"), F.count_if(_pos()).alias("frauds"),
         F.min(score).alias("min_score"), F.max(score).alias("max_score"))
     upto = Window.partitionBy(model).orderBy("tile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     every = Window.partitionBy(model)

@@ -17,15 +17,21 @@ from rareflow.functions import features as fx
 from rareflow.functions.numeric import avg_half_up, pct_half_up, sum_half_up
 from rareflow.operators import windows
 
-POS = F.col("Class") == F.lit(1)
-NEG = F.col("Class") == F.lit(0)
+def _pos():
+    return F.col("Class") == F.lit(1)
+
+
+def _neg():
+    return F.col("Class") == F.lit(0)
+
+
 
 
 def rate_aggregates(legit: bool = True) -> list:
     """total_txns, fraud_count, optionally legit_count (NULL labels count in neither)."""
-    aggs = [F.count(F.lit(1)).alias("total_txns"), F.count_if(POS).alias("fraud_count")]
+    aggs = [F.count(F.lit(1)).alias("total_txns"), F.count_if(_pos()).alias("fraud_count")]
     if legit:
-        aggs.append(F.count_if(NEG).alias("legit_count"))
+        aggs.append(F.count_if(_neg()).alias("legit_count"))
     return aggs
 
 
@@ -68,8 +74,8 @@ def hourly_fraud(silver: DataFrame) -> DataFrame:
 def _daily(df: DataFrame, day) -> DataFrame:
     out = df.groupBy(day.alias("day_number")).agg(
         *rate_aggregates(legit=False),
-        avg_half_up("Amount", condition=POS).alias("avg_fraud_amount"),
-        avg_half_up("Amount", condition=NEG).alias("avg_legit_amount"),
+        avg_half_up("Amount", condition=_pos()).alias("avg_fraud_amount"),
+        avg_half_up("Amount", condition=_neg()).alias("avg_legit_amount"),
     )
     return with_rate(out).select("day_number", "total_txns", "fraud_count", "fraud_rate_pct",
                                  "avg_fraud_amount", "avg_legit_amount").orderBy(F.asc_nulls_first("day_number"))
@@ -104,7 +110,7 @@ def night_vs_day(silver: DataFrame) -> DataFrame:
 
 def cumulative_fraud(silver: DataFrame) -> DataFrame:
     """Running fraud count over hour of day (days folded together), NULL hour first."""
-    out = silver.groupBy("hour_of_day").agg(F.count_if(POS).alias("hourly_frauds"))
+    out = silver.groupBy("hour_of_day").agg(F.count_if(_pos()).alias("hourly_frauds"))
     out = windows.running_total(out, "hourly_frauds", [F.asc_nulls_first("hour_of_day")], "cumulative_frauds")
     return out.select("hour_of_day", "hourly_frauds", "cumulative_frauds").orderBy(F.asc_nulls_first("hour_of_day"))
 
@@ -113,7 +119,7 @@ def chronological_cumulative_fraud(df: DataFrame) -> DataFrame:
     """Running fraud count over elapsed hours (not wrapped at 24), rows with a Time only."""
     out = (df.where(F.col("Time").isNotNull())
            .groupBy(fx.elapsed_hour("Time").alias("hour"))
-           .agg(F.count_if(POS).alias("hourly_frauds")))
+           .agg(F.count_if(_pos()).alias("hourly_frauds")))
     out = windows.running_total(out, "hourly_frauds", ["hour"], "cumulative_frauds")
     return out.select("hour", "hourly_frauds", "cumulative_frauds").orderBy("hour")
 
@@ -125,7 +131,7 @@ TOP_FRAUD_COLUMNS = ("txn_id", "Time", "hour_of_day", "Amount", "amount_log", "i
 def top_frauds(silver: DataFrame, k: int = 10) -> DataFrame:
     """Fraud rows ranked by amount, highest first, keeping ranks up to k (ties can give more
     than k rows; NULL amounts rank after all amounts). No output order."""
-    frauds = silver.where(POS).select(*TOP_FRAUD_COLUMNS)
+    frauds = silver.where(_pos()).select(*TOP_FRAUD_COLUMNS)
     return windows.top_k_with_ties(frauds, F.desc_nulls_last("Amount"), k, "amount_rank")
 
 
@@ -153,7 +159,7 @@ def peak_risk_bucket(buckets: DataFrame) -> DataFrame:
 def kpi_reconciliation(df: DataFrame, kpis: dict[str, DataFrame]) -> DataFrame:
     """Per KPI table: its summed totals against the input's, and ok = 1 when both match."""
     from functools import reduce
-    inputs = df.select(F.struct(F.count(F.lit(1)).alias("n"), F.count_if(POS).alias("f"))).scalar()
+    inputs = df.select(F.struct(F.count(F.lit(1)).alias("n"), F.count_if(_pos()).alias("f"))).scalar()
     parts = [t.agg(F.sum("total_txns").cast("bigint").alias("kpi_txns"),
                    F.sum("fraud_count").cast("bigint").alias("kpi_frauds"))
              .select(F.lit(name).alias("table_name"), "kpi_txns", "kpi_frauds")

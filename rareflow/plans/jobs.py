@@ -22,13 +22,13 @@ log = logging.getLogger(__name__)
 GOLD_KPIS = ("fraud_summary", "hourly_fraud", "daily_fraud", "amount_buckets", "night_vs_day",
              "cumulative_fraud", "top_frauds")
 
-# Report tables exported as CSV, with the key their rows are sorted by.
+# Report tables exported as CSV, with the key their rows are sorted by ("-" for descending).
 CSV_REPORTS = {
     "fraud_summary": ["Class"],
     "hourly_fraud": ["hour_of_day"],
     "daily_fraud": ["day_number"],
     "amount_buckets": ["amount_bucket"],
-    "night_vs_day": [F.desc("time_of_day")],
+    "night_vs_day": ["-time_of_day"],
 }
 
 
@@ -92,7 +92,7 @@ def export_csv_reports(spark: SparkSession, lake: str, importance: DataFrame) ->
     one row per file with its row count, read back from the CSV."""
     silver = read_back_silver(spark, lake)
     tables = {name: (getattr(kpis, name)(silver), keys) for name, keys in CSV_REPORTS.items()}
-    tables["feature_importance"] = (importance, [F.desc("importance"), "feature"])
+    tables["feature_importance"] = (importance, ["-importance", "feature"])
     paths = layers.export_csv(tables, lake)
     parts = [spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("report"), "row_count") for name, path in paths.items()]

@@ -79,11 +79,13 @@ def read_gold(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def export_csv(tables: Mapping[str, tuple[DataFrame, list]], root: str) -> dict[str, str]:
     """Write each small report table as one CSV file with a header, rows sorted by the given
-    keys. Reports are aggregates of a few dozen rows, so one writer task each is enough."""
+    keys (a leading "-" sorts descending). Reports are aggregates of a few dozen rows, so
+    one writer task each is enough."""
     paths = {}
     for name, (df, keys) in tables.items():
         paths[name] = layer_path(root, "exports", name)
-        (df.coalesce(1).sortWithinPartitions(*keys).write.mode("overwrite")
+        order = [F.desc(k[1:]) if k.startswith("-") else F.asc_nulls_first(k) for k in keys]
+        (df.coalesce(1).sortWithinPartitions(*order).write.mode("overwrite")
          .option("header", True).csv(paths[name]))
     return paths
 
