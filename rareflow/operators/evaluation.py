@@ -197,6 +197,18 @@ def compare_models(scored: DataFrame, model: str = "model", score: str = "raw_sc
     return out.select(model, *[F.round(c, 4).alias(c) for c in ("auc_roc", "f1", "precision", "recall")]).orderBy(model)
 
 
+def probability_calibration(scored: DataFrame, model: str = "model", bins: int = 10) -> DataFrame:
+    """Per model and equal-width probability bin (1..bins, probability 1.0 in the last):
+    rows, frauds, the mean predicted probability and the observed fraud rate. A calibrated
+    model has the two close in every bin."""
+    rows = scored.where(F.col("Class").isin(0, 1))
+    b = (F.least(F.floor(F.col("probability") * F.lit(bins)), F.lit(bins - 1)) + F.lit(1)).cast("int")
+    out = rows.groupBy(model, b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(_pos()).alias("frauds"),
+        F.avg("probability").alias("mean_probability"))
+    return out.withColumn("fraud_rate", F.col("frauds") / F.col("rows")).orderBy(model, "bin")
+
+
 _DISTINCT = "(SELECT DISTINCT * FROM model_scores)"
 
 CONFUSION_MATRIX_SQL = f"SELECT model, Class, prediction, count(*) AS count FROM {_DISTINCT} GROUP BY ALL"
@@ -284,3 +296,10 @@ WITH a AS ({AUC_ROC_SQL}), w AS ({WEIGHTED_METRICS_SQL})
 SELECT model, round(auc_roc, 4) AS auc_roc, round(f1, 4) AS f1, round(precision, 4) AS precision,
   round(recall, 4) AS recall FROM a JOIN w USING (model)
 """
+
+PROBABILITY_CALIBRATION_SQL = f"""
+SELECT model, CAST(least(floor(probability * 10), 9) + 1 AS INTEGER) AS bin, count(*) AS rows,
+  count(*) FILTER (WHERE Class = 1) AS frauds, avg(probability) AS mean_probability,
+  count(*) FILTER (WHERE Class = 1) / count(*) AS fraud_rate
+FROM {_DISTINCT} WHERE Class IN (0, 1) GROUP BY ALL
+"""

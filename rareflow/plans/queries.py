@@ -473,3 +473,8 @@ def precision_recall_curve(spark: SparkSession, source: str) -> DataFrame:
 def score_lift_deciles(spark: SparkSession, source: str) -> DataFrame:
     """Fraud capture by score decile per model."""
     return evaluation.score_lift_deciles(_scores(spark, source))
+
+
+def probability_calibration(spark: SparkSession, source: str) -> DataFrame:
+    """Predicted probability against observed fraud rate per probability bin and model."""
+    return evaluation.probability_calibration(_scores(spark, source))

@@ -47,6 +47,7 @@ CASES = [
     (q.keyed_split, splits.KEYED_SPLIT_SQL),
     (q.stratified_split, splits.STRATIFIED_SPLIT_SQL),
     (q.split_balance, splits.SPLIT_BALANCE_SQL),
+    (q.probability_calibration, evaluation.PROBABILITY_CALIBRATION_SQL),
 ]
 
 
