@@ -174,12 +174,14 @@ def precision_recall_curve(scored: DataFrame, model: str = "model", score: str =
 def score_lift_deciles(scored: DataFrame, model: str = "model", score: str = "raw_score", n: int = 10) -> DataFrame:
     """Per model: rows ordered by score descending, then txn_id, cut into n tiles; per tile
     rows, frauds, score range, and the share of all frauds caught by tiles 1..t."""
-    rows = scored.select(model, "txn_id", score, "Class")
-    ranked = windows.positions(rows, [F.desc(score), F.asc("txn_id")], by=[model], name="pos")
-    sizes = rows.groupBy(model).agg(F.count(F.lit(1)).alias("_R"))
-    tiled = ranked.join(sizes, model).withColumn("tile", windows.ntile_of_position(F.col("pos"), F.col("_R"), n))
+    keys = scored.groupBy(model, score, "txn_id", "Class").agg(F.count(F.lit(1)).alias("n"))
+    sizes = keys.groupBy(model).agg(F.sum("n").alias("_R"))
+    with_size = keys.join(sizes, model)
+    tiled = windows.weighted_tiles(with_size, [F.desc(score), F.asc("txn_id"), F.asc("Class")], F.col("_R"), n,
+                                   by=[model])
     per_tile = tiled.groupBy(model, "tile").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(_pos()).alias("frauds"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(_pos(), F.col("rows"))), F.lit(0)).cast("bigint").alias("frauds"),
         F.min(score).alias("min_score"), F.max(score).alias("max_score"))
     upto = Window.partitionBy(model).orderBy("tile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     every = Window.partitionBy(model)

@@ -174,16 +174,18 @@ def amount_ntiles(df: DataFrame, n: int = 10) -> DataFrame:
     """Equal-count amount bands: rows with an Amount, ordered by (Amount, txn_id), cut into
     n consecutive tiles (earlier tiles take the remainder); rate per tile.
 
-    Positions come from the distributed `windows.positions`, so no task holds more than its
-    range of the ordering; the tile of a position is arithmetic on the total row count.
+    Identical (Amount, txn_id, Class) rows are counted once with their multiplicity, then
+    tiled by the distributed running counts of `windows.weighted_tiles`; no task holds more
+    than its range of the ordering.
     """
-    rows = df.where(F.col("Amount").isNotNull()).select("txn_id", "Amount", "Class")
-    ranked = windows.positions(rows, ["Amount", "txn_id"], name="pos")
+    rows = df.where(F.col("Amount").isNotNull())
+    keys = rows.groupBy("Amount", "txn_id", "Class").agg(F.count(F.lit(1)).alias("n"))
     total = rows.select(F.count(F.lit(1))).scalar()
-    tiled = ranked.withColumn("tile", windows.ntile_of_position(F.col("pos"), total, n))
+    tiled = windows.weighted_tiles(keys, ["Amount", "txn_id", "Class"], total, n)
     out = tiled.groupBy("tile").agg(
         F.min("Amount").alias("min_amount"), F.max("Amount").alias("max_amount"),
-        *rate_aggregates(legit=False))
+        F.sum("rows").cast("bigint").alias("total_txns"),
+        F.coalesce(F.sum(F.when(_pos(), F.col("rows"))), F.lit(0)).cast("bigint").alias("fraud_count"))
     return with_rate(out).select("tile", "min_amount", "max_amount", "total_txns", "fraud_count",
                                  "fraud_rate_pct").orderBy("tile")
 

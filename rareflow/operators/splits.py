@@ -29,19 +29,23 @@ def keyed_split(df: DataFrame, key: str = "txn_id", seed: int = 42, train_percen
 
 def stratified_split(df: DataFrame, key: str = "txn_id", seed: int = 42, train_percent: int = 80,
                      label: str = "Class") -> DataFrame:
-    """Add split so that each label keeps its share in train: within a label, rows ordered by
-    (hash, key) are 'train' up to round-half-up(share x rows of the label).
+    """Rows (key, label, split) such that each label keeps its share in train: within a
+    label, rows ordered by (hash, key) are 'train' up to round-half-up(share x rows of the
+    label), the rest 'test'. One output row per input row.
 
-    Positions within a label come from the distributed `windows.positions`; the cut-off per
-    label is arithmetic on the label's row count.
+    Rows are counted per (label, key) first, so repeats of a key are one row; running counts
+    in (hash, key) order then say how many copies of each key fall before the cut-off.
     """
-    hashed = df.withColumn("_h", split_hash(key, seed))
-    ranked = windows.positions(hashed, ["_h", key], by=[label], name="_pos")
-    sizes = hashed.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
+    keys = df.groupBy(label, key).agg(F.count(F.lit(1)).alias("_c")).withColumn("_h", split_hash(key, seed))
+    cum = windows.running_totals(keys, ["_h", key], ["_c"], by=[label], names=["_cum"])
+    sizes = keys.groupBy(label).agg(F.sum("_c").alias("_n"))
+    joined = cum.join(sizes, cum[label].eqNullSafe(sizes[label])).drop(sizes[label])
     cut = F.floor((F.col("_n") * F.lit(train_percent) + F.lit(50)) / F.lit(100))
-    joined = ranked.join(sizes, ranked[label].eqNullSafe(sizes[label])).drop(sizes[label])
-    side = F.when(F.col("_pos") <= cut, F.lit("train")).otherwise(F.lit("test"))
-    return joined.withColumn("split", side).drop("_h", "_pos", "_n")
+    before = F.col("_cum") - F.col("_c")
+    train = F.least(F.greatest(cut - before, F.lit(0)), F.col("_c"))
+    sides = joined.select(key, label, train.alias("train"), (F.col("_c") - train).alias("test"))
+    long = sides.unpivot([key, label], ["train", "test"], "split", "_copies")
+    return windows.expand_counts(long, "_copies").select(key, label, "split")
 
 
 def random_split(df: DataFrame, seed: int = 42, train: float = 0.8) -> DataFrame:

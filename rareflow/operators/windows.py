@@ -143,7 +143,49 @@ def running_totals(df: DataFrame, order: Sequence, values: Sequence[str], by: Se
 def positions(df: DataFrame, order: Sequence, by: Sequence[str] = (), name: str = "position",
               num_partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in `order` within its `by` group (ties get
-    distinct positions in an arbitrary order)."""
+    distinct positions in an arbitrary order). Meant for nearly unique keys; for rows that
+    repeat, count them per key and use `weighted_tiles` or `split_counts`."""
     with_one = df.withColumn("_one", F.lit(1).cast("bigint"))
     out = running_totals(with_one, order, ["_one"], by, [name], num_partitions)
     return out.drop("_one")
+
+
+def tile_end(tile: Column, total: Column, n: int) -> Column:
+    """Last position of tile `tile` when `total` positions are cut into n tiles."""
+    q = F.floor(total / F.lit(n)).cast("bigint")
+    m = total - q * F.lit(n)
+    return F.when(tile <= m, tile * (q + F.lit(1))).otherwise(m * (q + F.lit(1)) + (tile - m) * q)
+
+
+def weighted_tiles(counts: DataFrame, order: Sequence, total: Column, n: int, by: Sequence[str] = (),
+                   count: str = "n") -> DataFrame:
+    """Cut the rows that `counts` stands for (one row per distinct key with its multiplicity
+    in `count`) into n equal-count tiles in `order`; returns each key's share of each tile
+    it reaches, as (key columns, tile, rows).
+
+    A key repeated many times is one row here, and a key whose copies straddle a tile edge
+    is split between the tiles by arithmetic on the running counts.
+    """
+    cum = running_totals(counts, order, [count], by, ["_cum"])
+    lo = F.col("_cum") - F.col(count)
+    first = ntile_of_position(lo + F.lit(1), total, n)
+    last = ntile_of_position(F.col("_cum"), total, n)
+    spread = cum.withColumns({"_total": total, "_lo": lo}).withColumn("tile", F.explode(F.sequence(first, last)))
+    end = tile_end(F.col("tile"), F.col("_total"), n)
+    start = tile_end(F.col("tile") - F.lit(1), F.col("_total"), n)
+    rows = F.least(F.col("_cum"), end) - F.greatest(F.col("_lo"), start)
+    return spread.withColumn("rows", rows.cast("bigint")).drop("_cum", "_lo", "_total")
+
+
+def expand_counts(df: DataFrame, count: str, chunk: int = 1 << 16) -> DataFrame:
+    """One output row per unit of `count`, other columns repeated.
+
+    Large counts are first cut into chunks that are spread over tasks, so a key with a
+    third of all rows is not expanded by a single task.
+    """
+    pieces = F.sequence(F.lit(0), F.floor((F.col(count) - F.lit(1)) / F.lit(chunk)).cast("int"))
+    chunks = df.where(F.col(count) > 0).withColumn("_chunk", F.explode(pieces))
+    size = F.least(F.lit(chunk), F.col(count) - F.col("_chunk") * F.lit(chunk)).cast("int")
+    spread = chunks.repartition("_chunk", *[c for c in df.columns if c != count])
+    out = spread.withColumn("_unit", F.explode(F.array_repeat(F.lit(True), size)))
+    return out.drop("_chunk", "_unit", count)

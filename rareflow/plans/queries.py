@@ -398,14 +398,17 @@ def trained_model_comparison(spark: SparkSession, source: str) -> DataFrame:
     trained = modelling.trained_for(spark, read_card_txns(spark, source), source)
     both = (trained.scores("logistic").withColumn("model", F.lit("logistic"))
             .unionByName(trained.scores("forest").withColumn("model", F.lit("forest"))))
-    return evaluation.compare_models(both)
+    return evaluation.compare_models(evaluation.distinct_scores(both))
 
 
 def gold_predictions(spark: SparkSession, source: str) -> DataFrame:
     """Delivered forest scores joined to their transactions' time and amount features,
     written as the gold predictions table."""
     scores = evaluation.distinct_scores(read_model_scores(spark, source)).where(F.col("model") == "forest")
-    txns = quality.dedup_rows(read_card_txns(spark, source))
+    # Only transactions that were scored take part, so the full-row distinct shuffles a
+    # fraction of the table.
+    scored_ids = scores.select("txn_id").distinct()
+    txns = quality.dedup_rows(read_card_txns(spark, source).join(scored_ids, "txn_id", "left_semi"))
     feats = build_silver(txns).select(*modelling.PREDICTION_COLUMNS).drop("Class")
     joined = scores.join(feats, "txn_id")
     out = joined.select(*modelling.PREDICTION_COLUMNS, "prediction", "probability",

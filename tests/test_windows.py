@@ -53,3 +53,47 @@ def test_top_k_keeps_ties(spark):
     out = windows.top_k_with_ties(df, F.desc("Amount"), 10, "rank").collect()
     assert len(out) == 11
     assert sorted(r["rank"] for r in out if r.Amount == 50.0) == [10, 10]
+
+
+def brute_tiles(sizes, n):
+    total = sum(sizes)
+    q, m = divmod(total, n)
+    tiles, pos = [], 0
+    for i in range(n):
+        size = q + (1 if i < m else 0)
+        tiles.extend([i + 1] * size)
+    out, start = [], 0
+    for s in sizes:
+        out.append(tiles[start:start + s])
+        start += s
+    return out
+
+
+def test_weighted_tiles_split_copies(spark):
+    # Key 2 is one group of copies holding a third of the rows.
+    sizes = [3, 1, 40, 5, 2, 2, 30, 1, 7, 4, 25]
+    sizes[2] = sum(sizes) // 2
+    keys = spark.createDataFrame([(i, s) for i, s in enumerate(sizes)], "k long, n long")
+    total = sum(sizes)
+    got = windows.weighted_tiles(keys, ["k"], F.lit(total), 10).collect()
+    expected = {}
+    for k, tiles in enumerate(brute_tiles(sizes, 10)):
+        for t in tiles:
+            expected[(k, t)] = expected.get((k, t), 0) + 1
+    assert {(r.k, r.tile): r.rows for r in got} == expected
+
+
+def test_expand_counts(spark):
+    df = spark.createDataFrame([("a", 10), ("b", 1), ("c", 0)], "k string, n long")
+    out = windows.expand_counts(df, "n", chunk=3)
+    assert sorted(r.k for r in out.collect()) == ["a"] * 10 + ["b"]
+
+
+def test_stratified_split_with_hot_key(spark):
+    from rareflow.operators import splits
+    rows = [(7, 0)] * 300 + [(i, 0) for i in range(8, 708)] + [(i, 1) for i in range(1000, 1010)]
+    df = spark.createDataFrame(rows, "txn_id long, Class int")
+    out = splits.stratified_split(df)
+    assert out.count() == len(rows)
+    train = {r.Class: r["count"] for r in out.where(F.col("split") == "train").groupBy("Class").count().collect()}
+    assert train == {0: 800, 1: 8}
