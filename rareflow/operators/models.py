@@ -92,10 +92,15 @@ def fit_logistic(train: DataFrame, cfg: ModelConfig = _DEFAULT, **kw) -> Logisti
 
 
 def fit_forest(train: DataFrame, cfg: ModelConfig = _DEFAULT) -> RandomForestClassificationModel:
-    """Class-weighted random forest: Gini impurity, bootstrap, seeded."""
+    """Class-weighted random forest: Gini impurity, bootstrap, seeded.
+
+    A larger node-split budget per pass and cached node ids cut the passes over the
+    training rows; they change how the trees are grown, not which trees come out.
+    """
     rf = RandomForestClassifier(featuresCol="_fvec", labelCol="_label", weightCol="class_weight",
                                 numTrees=cfg.rf_trees, maxDepth=cfg.rf_depth, maxBins=cfg.rf_bins,
-                                impurity="gini", bootstrap=True, seed=cfg.seed)
+                                impurity="gini", bootstrap=True, seed=cfg.seed,
+                                maxMemoryInMB=1024, cacheNodeIds=True)
     return rf.fit(_ml_frame(train))
 
 
