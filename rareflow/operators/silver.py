@@ -59,3 +59,13 @@ def build_silver(df: DataFrame, cfg: FeatureConfig = _DEFAULT, keep: tuple[str,
 
 SILVER_FEATURE_COLUMNS = ("txn_id", "Time", "hour_of_day", "day_number", "is_night", "Amount",
                           "amount_log", "is_small_amount", "is_large_amount", *V_COLUMNS, "Class")
+
+
+def filter_class(df: DataFrame, label: int, predicted: float | None = None, label_col: str = "Class",
+                 prediction_col: str = "prediction") -> DataFrame:
+    """Rows with the given label, and with the given prediction too when one is passed.
+    On the label-partitioned silver layer the label filter prunes to one folder."""
+    cond = F.col(label_col) == F.lit(label)
+    if predicted is not None:
+        cond = cond & (F.col(prediction_col) == F.lit(predicted))
+    return df.where(cond)

@@ -43,3 +43,10 @@ def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = False) -
     if infer:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema or CARD_TXN_SCHEMA).csv(path)
+
+
+def query(spark: SparkSession, df: DataFrame, sql: str, view: str = "transactions") -> DataFrame:
+    """Expose a DataFrame to SQL under a session view name and run a statement over it
+    (CTEs included); Catalyst plans it like the equivalent DataFrame calls."""
+    df.createOrReplaceTempView(view)
+    return spark.sql(sql)

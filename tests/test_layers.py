@@ -73,3 +73,27 @@ def test_merge_is_idempotent(spark):
 def test_schema_report_flags_extra_id(spark, data_dir):
     report = {r.column: r.status for r in queries.schema_report(spark, f"{data_dir}/sf0.001").collect()}
     assert report["txn_id"] == "extra" and report["Amount"] == "ok" and len(report) == 32
+
+
+def test_sql_over_a_view_and_label_filter(spark, data_dir):
+    from rareflow.operators.silver import filter_class
+    from rareflow.sources.tables import query
+    silver = build_silver(read_card_txns(spark, f"{data_dir}/sf0.001"))
+    out = query(spark, silver, "WITH f AS (SELECT * FROM transactions WHERE Class = 1) SELECT count(*) AS n FROM f")
+    assert out.first().n == filter_class(silver, 1).count()
+    scored = spark.createDataFrame([(1, 1.0), (1, 0.0), (0, 1.0)], "Class int, prediction double")
+    assert filter_class(scored, 1, predicted=1.0).count() == 1
+
+
+def test_csv_reader_declared_and_inferred(spark):
+    from rareflow.config import CARD_TXN_COLUMNS
+    from rareflow.sources.tables import read_csv
+    folder = tempfile.mkdtemp(prefix="csv-")
+    lines = [",".join(f'"{c}"' for c in CARD_TXN_COLUMNS)]
+    lines += [",".join(["1", t, *(["0.5"] * 28), "9.99", '"0"']) for t in ("0", "1e+05")]
+    with open(f"{folder}/part.csv", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    inferred = dict(read_csv(spark, folder, infer=True).dtypes)
+    assert inferred["Time"] == "double" and inferred["Class"] == "int"
+    declared = read_csv(spark, folder)
+    assert dict(declared.dtypes)["txn_id"] == "bigint" and declared.count() == 2
