@@ -86,3 +86,26 @@ SELECT txn_id, Time, Amount, Class, reason FROM (
     WHEN """ + " OR ".join(f"{v} IS NULL OR CAST({v} AS VARCHAR) = 'nan'" for v in V_COLUMNS) + """ THEN 'bad_component' END AS reason
   FROM card_txns) WHERE reason IS NOT NULL
 """
+
+
+def late_arrivals(df: DataFrame, order: str = "txn_id") -> DataFrame:
+    """How late rows arrive: in delivery (`order`) order, a row is late when an earlier row
+    has a larger Time; its lateness is that largest earlier Time minus its own. Per hour of
+    day: rows, late_rows, max_lateness_sec and p99_lateness_sec (approximate), the figures
+    that size a streaming watermark. Rows without a Time are left out.
+
+    The running maximum is the distributed one of `windows.running_totals`, so no task
+    sees more than its range of the delivery order.
+    """
+    from rareflow.functions.features import hour_of_day
+    from rareflow.operators.windows import running_totals
+    timed = df.where(F.col("Time").isNotNull() & ~F.isnan("Time")).select(order, "Time")
+    seen = running_totals(timed, [order, "Time"], ["Time"], names=["_latest"], how="max")
+    lateness = F.col("_latest") - F.col("Time")
+    late = seen.withColumn("_late", lateness).withColumn("hour_of_day", hour_of_day("Time"))
+    return late.groupBy("hour_of_day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_late") > 0).alias("late_rows"),
+        F.max("_late").alias("max_lateness_sec"),
+        F.percentile_approx("_late", 0.99, 10000).alias("p99_lateness_sec"),
+    ).orderBy("hour_of_day")

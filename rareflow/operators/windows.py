@@ -66,8 +66,8 @@ def _order_columns(order: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def _local_sums(by: list[str], values: list[str], outs: list[str]):
-    """Per-partition running sums over batches that arrive sorted by (by, order)."""
+def _local_sums(by: list[str], values: list[str], outs: list[str], how: str = "sum"):
+    """Per-partition running sums (or maxima) over batches that arrive sorted by (by, order)."""
 
     def same(a, b) -> bool:
         return all((pd.isna(x) and pd.isna(y)) or x == y for x, y in zip(a, b))
@@ -79,7 +79,8 @@ def _local_sums(by: list[str], values: list[str], outs: list[str]):
                 continue
             vals = pdf[values]
             if by:
-                sums = vals.groupby([pdf[b] for b in by], sort=False, dropna=False).cumsum()
+                grouped = vals.groupby([pdf[b] for b in by], sort=False, dropna=False)
+                sums = grouped.cummax() if how == "max" else grouped.cumsum()
                 first_key = tuple(pdf[b].iloc[0] for b in by)
                 if last_key is not None and same(first_key, last_key):
                     keys = pdf[by]
@@ -87,11 +88,12 @@ def _local_sums(by: list[str], values: list[str], outs: list[str]):
                     for b, k in zip(by, first_key):
                         col = keys[b]
                         cont &= (col.isna().to_numpy() if pd.isna(k) else (col == k).to_numpy())
-                    sums.loc[cont, :] = sums.loc[cont, :].to_numpy() + carry
+                    part = sums.loc[cont, :].to_numpy()
+                    sums.loc[cont, :] = np.maximum(part, carry) if how == "max" else part + carry
             else:
-                sums = vals.cumsum()
+                sums = vals.cummax() if how == "max" else vals.cumsum()
                 if carry is not None:
-                    sums = sums + carry
+                    sums = sums.clip(lower=carry, axis=1) if how == "max" else sums + carry
             last_key = tuple(pdf[b].iloc[-1] for b in by)
             carry = sums.iloc[-1].to_numpy()
             for v, o in zip(values, outs):
@@ -102,9 +104,11 @@ def _local_sums(by: list[str], values: list[str], outs: list[str]):
 
 
 def running_totals(df: DataFrame, order: Sequence, values: Sequence[str], by: Sequence[str] = (),
-                   names: Sequence[str] | None = None, num_partitions: int | None = None) -> DataFrame:
-    """Add inclusive running sums of non-NULL numeric `values` over rows sorted by `order`
-    within each `by` group, as columns `names` (default ``cum_<value>``).
+                   names: Sequence[str] | None = None, num_partitions: int | None = None,
+                   how: str = "sum") -> DataFrame:
+    """Add inclusive running sums (``how="max"``: running maxima) of non-NULL numeric
+    `values` over rows sorted by `order` within each `by` group, as columns `names`
+    (default ``cum_<value>``).
 
     Rows with equal sort keys are summed in an arbitrary order among themselves. The
     per-partition result is checkpointed to the session's reliable checkpoint folder, so a
@@ -121,13 +125,15 @@ def running_totals(df: DataFrame, order: Sequence, values: Sequence[str], by: Se
     fields = list(ranged.schema.fields)
     types = {f.name: f.dataType for f in fields}
     schema = T.StructType(fields + [T.StructField(o, types[v]) for v, o in zip(values, outs)])
-    local = ranged.mapInPandas(_local_sums(by, values, outs), schema).checkpoint(eager=True)
+    local = ranged.mapInPandas(_local_sums(by, values, outs, how), schema).checkpoint(eager=True)
 
-    part_totals = local.groupBy("_part", *by).agg(*[F.sum(v).alias(f"_t{i}") for i, v in enumerate(values)])
+    combine = F.max if how == "max" else F.sum
+    part_totals = local.groupBy("_part", *by).agg(*[combine(v).alias(f"_t{i}") for i, v in enumerate(values)])
     before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.select(
         F.col("_part").alias("_opart"), *[F.col(b).alias(f"_o_{b}") for b in by],
-        *[F.coalesce(F.sum(f"_t{i}").over(before), F.lit(0)).alias(f"_off{i}") for i in range(len(values))])
+        *[(combine(f"_t{i}").over(before) if how == "max" else F.coalesce(F.sum(f"_t{i}").over(before), F.lit(0)))
+          .alias(f"_off{i}") for i in range(len(values))])
     cond = F.col("_part") == F.col("_opart")
     for b in by:
         cond = cond & F.col(b).eqNullSafe(F.col(f"_o_{b}"))
@@ -135,7 +141,11 @@ def running_totals(df: DataFrame, order: Sequence, values: Sequence[str], by: Se
         # At most one row per partition: a proven bound, so broadcast it.
         offsets = F.broadcast(offsets)
     joined = local.join(offsets, cond, "inner")
-    out_cols = [(F.col(o) + F.col(f"_off{i}")).cast(types[values[i]]).alias(o) for i, o in enumerate(outs)]
+    if how == "max":
+        out_cols = [F.greatest(F.col(o), F.col(f"_off{i}")).cast(types[values[i]]).alias(o)
+                    for i, o in enumerate(outs)]
+    else:
+        out_cols = [(F.col(o) + F.col(f"_off{i}")).cast(types[values[i]]).alias(o) for i, o in enumerate(outs)]
     keep = [c for c in df.columns if c not in outs]
     return joined.select(*keep, *out_cols)
 

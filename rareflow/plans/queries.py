@@ -481,3 +481,8 @@ def score_lift_deciles(spark: SparkSession, source: str) -> DataFrame:
 def probability_calibration(spark: SparkSession, source: str) -> DataFrame:
     """Predicted probability against observed fraud rate per probability bin and model."""
     return evaluation.probability_calibration(_scores(spark, source))
+
+
+def late_arrivals(spark: SparkSession, source: str) -> DataFrame:
+    """Lateness of rows against the delivery order, per hour of day."""
+    return quality.late_arrivals(read_card_txns(spark, source))

@@ -97,3 +97,24 @@ def test_stratified_split_with_hot_key(spark):
     assert out.count() == len(rows)
     train = {r.Class: r["count"] for r in out.where(F.col("split") == "train").groupBy("Class").count().collect()}
     assert train == {0: 800, 1: 8}
+
+
+def test_running_max_matches_brute_force(spark):
+    rnd = random.Random(11)
+    rows = [(i, float(rnd.randint(0, 1000)), rnd.choice(["a", "b"])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, t double, g string")
+    out = windows.running_totals(df, ["id"], ["t"], by=["g"], names=["m"], num_partitions=6, how="max")
+    got = {r.id: r.m for r in out.collect()}
+    best = {}
+    for i, t, g in rows:
+        best[g] = max(best.get(g, t), t)
+        assert got[i] == best[g]
+
+
+def test_late_arrivals(spark):
+    from rareflow.operators.quality import late_arrivals
+    times = [100.0, 200.0, 150.0, 300.0, 290.0, None, 4000.0]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "txn_id long, Time double")
+    out = {r.hour_of_day: r for r in late_arrivals(df).collect()}
+    assert (out[0].rows, out[0].late_rows, out[0].max_lateness_sec) == (5, 2, 50.0)
+    assert (out[1].rows, out[1].late_rows) == (1, 0)
