@@ -190,6 +190,24 @@ def amount_ntiles(df: DataFrame, n: int = 10) -> DataFrame:
                                  "fraud_rate_pct").orderBy("tile")
 
 
+# Two-sided 95% normal quantile, for the Wilson score interval.
+Z95 = 1.959963984540054
+
+
+def hourly_rate_interval(silver: DataFrame, z: float = Z95) -> DataFrame:
+    """Per hour of day: the fraud rate with its Wilson score interval (in percent), so an
+    hour with few transactions is not over-read. Bounds are unrounded."""
+    out = rate_by(silver, "hour_of_day", legit=False)
+    n = F.col("total_txns").cast("double")
+    p = F.col("fraud_count") / n
+    z2 = F.lit(z * z)
+    centre = (p + z2 / (F.lit(2.0) * n)) / (F.lit(1.0) + z2 / n)
+    half = F.lit(z) * F.sqrt(p * (F.lit(1.0) - p) / n + z2 / (F.lit(4.0) * n * n)) / (F.lit(1.0) + z2 / n)
+    return out.select("hour_of_day", "total_txns", "fraud_count", "fraud_rate_pct",
+                      (F.lit(100.0) * (centre - half)).alias("rate_low_pct"),
+                      (F.lit(100.0) * (centre + half)).alias("rate_high_pct")).orderBy(F.asc_nulls_first("hour_of_day"))
+
+
 # DuckDB SQL over a `card_txns` view stating what each KPI returns, used as a test oracle.
 _SILVER_CTE = """
 WITH silver AS (
@@ -309,3 +327,15 @@ SELECT CAST(tile AS INTEGER) AS tile, min(Amount) AS min_amount, max(Amount) AS
   count(*) FILTER (WHERE Class = 1) AS fraud_count, {_sql_rate()} AS fraud_rate_pct
 FROM u GROUP BY tile
 """
+
+HOURLY_RATE_INTERVAL_SQL = _SILVER_CTE + f"""
+, a AS (SELECT hour_of_day, count(*) AS total_txns, count(*) FILTER (WHERE Class = 1) AS fraud_count,
+    {_sql_rate()} AS fraud_rate_pct FROM silver GROUP BY 1),
+w AS (SELECT *, fraud_count / total_txns AS p, {Z95} * {Z95} AS z2 FROM a)
+SELECT hour_of_day, total_txns, fraud_count, fraud_rate_pct,
+  100 * ((p + z2 / (2 * total_txns)) - {Z95} * sqrt(p * (1 - p) / total_txns + z2 / (4 * total_txns * total_txns)))
+    / (1 + z2 / total_txns) AS rate_low_pct,
+  100 * ((p + z2 / (2 * total_txns)) + {Z95} * sqrt(p * (1 - p) / total_txns + z2 / (4 * total_txns * total_txns)))
+    / (1 + z2 / total_txns) AS rate_high_pct
+FROM w
+"""

@@ -486,3 +486,8 @@ def probability_calibration(spark: SparkSession, source: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, source: str) -> DataFrame:
     """Lateness of rows against the delivery order, per hour of day."""
     return quality.late_arrivals(read_card_txns(spark, source))
+
+
+def hourly_rate_interval(spark: SparkSession, source: str) -> DataFrame:
+    """Fraud rate per hour of day with its Wilson 95% interval."""
+    return kpis.hourly_rate_interval(_silver(spark, source))

@@ -48,6 +48,7 @@ CASES = [
     (q.stratified_split, splits.STRATIFIED_SPLIT_SQL),
     (q.split_balance, splits.SPLIT_BALANCE_SQL),
     (q.probability_calibration, evaluation.PROBABILITY_CALIBRATION_SQL),
+    (q.hourly_rate_interval, kpis.HOURLY_RATE_INTERVAL_SQL),
 ]
 
 
