@@ -118,10 +118,11 @@ def running_totals(df: DataFrame, order: Sequence, values: Sequence[str], by: Se
     checkpoint_root(spark)
     by, values = list(by), list(values)
     outs = list(names) if names else [f"cum_{v}" for v in values]
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*_order_columns(by), *_order_columns(order)]
-    ranged = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id()))
+    # Without a fixed count, adaptive execution may merge adjacent ranges of a small input;
+    # merged ranges stay contiguous and in order, which is all the offsets below rely on.
+    spread = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    ranged = spread.sortWithinPartitions(*keys).withColumn("_part", F.spark_partition_id())
     fields = list(ranged.schema.fields)
     types = {f.name: f.dataType for f in fields}
     schema = T.StructType(fields + [T.StructField(o, types[v]) for v, o in zip(values, outs)])
