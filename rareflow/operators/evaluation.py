@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rareflow.config import CONFUSION_CELLS
-from rareflow.functions.numeric import ratio_half_up
 from rareflow.operators import windows
 
 def _pos():

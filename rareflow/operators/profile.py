@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from rareflow.config import EXPECTED_TXN_SCHEMA
 from rareflow.functions import features as fx
-from rareflow.functions.numeric import avg_half_up, pct_half_up, ratio_half_up
+from rareflow.functions.numeric import avg_half_up, ratio_half_up
 from rareflow.operators import windows
 
 log = logging.getLogger(__name__)

@@ -8,10 +8,12 @@ the lineage between stages.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rareflow.config import SILVER_COLUMNS
 from rareflow.operators import kpis
 from rareflow.operators.silver import build_silver
 from rareflow.sources import layers
@@ -48,7 +50,8 @@ def silver_build(spark: SparkSession, bronze: DataFrame, lake: str) -> DataFrame
 
 
 def read_back_silver(spark: SparkSession, lake: str, label: int | None = None) -> DataFrame:
-    from rareflow.config import SILVER_COLUMNS
+    """Silver read back from the layer, in silver column order (one label's folder only
+    when `label` is given)."""
     return layers.read_silver(spark, lake, label, columns=SILVER_COLUMNS)
 
 
@@ -96,7 +99,6 @@ def export_csv_reports(spark: SparkSession, lake: str, importance: DataFrame) ->
     paths = layers.export_csv(tables, lake)
     parts = [spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("report"), "row_count") for name, path in paths.items()]
-    from functools import reduce
     return reduce(DataFrame.unionByName, parts)
 
 
