@@ -117,6 +117,7 @@ def hourly_rate_interval(spark: SparkSession, source: str) -> DataFrame:
     """Fraud rate per hour of day with its Wilson 95% interval."""
     return kpis.hourly_rate_interval(_silver(spark, source))
 
+
 # Imbalance -----------------------------------------------------------------------------
 
 def class_weights(spark: SparkSession, source: str) -> DataFrame:
