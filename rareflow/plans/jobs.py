@@ -46,7 +46,10 @@ def silver_build(spark: SparkSession, bronze: DataFrame, lake: str) -> DataFrame
     """Derive silver from bronze rows, write it partitioned by label, and read it back."""
     silver = build_silver(bronze.drop("ingestion_timestamp") if "ingestion_timestamp" in bronze.columns else bronze)
     path = layers.write_silver(silver, lake)
-    return spark.read.parquet(path)
+    out = spark.read.parquet(path)
+    counts = {r["Class"]: r["row_count"] for r in layers.count_by(out, "Class").collect()}
+    log.info("silver rows per label: %s", counts)
+    return out
 
 
 def read_back_silver(spark: SparkSession, lake: str, label: int | None = None) -> DataFrame:
