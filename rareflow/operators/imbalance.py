@@ -47,11 +47,11 @@ def oversample(df: DataFrame, divisor: int = 10, label: str = "Class") -> DataFr
     explode(array_repeat) instead of a union of `ratio` scans.
     """
     c = _label_counts(df, label)
-    ratio = ratio_column(c["n_neg"], c["n_pos"], divisor)
     lab = F.col(label)
-    copies = F.when(lab == 1, ratio).when(lab == 0, F.lit(1)).otherwise(F.lit(0))
     cols = df.columns
-    return (df.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
+    with_ratio = df.withColumn("_ratio", ratio_column(c["n_neg"], c["n_pos"], divisor))
+    copies = F.when(lab == 1, F.col("_ratio")).when(lab == 0, F.lit(1)).otherwise(F.lit(0))
+    return (with_ratio.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
             .select(*cols))
 
 

@@ -177,11 +177,11 @@ def weighted_tiles(counts: DataFrame, order: Sequence, total: Column, n: int, by
     A key repeated many times is one row here, and a key whose copies straddle a tile edge
     is split between the tiles by arithmetic on the running counts.
     """
-    cum = running_totals(counts, order, [count], by, ["_cum"])
+    cum = running_totals(counts, order, [count], by, ["_cum"]).withColumn("_total", total)
     lo = F.col("_cum") - F.col(count)
-    first = ntile_of_position(lo + F.lit(1), total, n)
-    last = ntile_of_position(F.col("_cum"), total, n)
-    spread = cum.withColumns({"_total": total, "_lo": lo}).withColumn("tile", F.explode(F.sequence(first, last)))
+    first = ntile_of_position(lo + F.lit(1), F.col("_total"), n)
+    last = ntile_of_position(F.col("_cum"), F.col("_total"), n)
+    spread = cum.withColumn("_lo", lo).withColumn("tile", F.explode(F.sequence(first, last)))
     end = tile_end(F.col("tile"), F.col("_total"), n)
     start = tile_end(F.col("tile") - F.lit(1), F.col("_total"), n)
     rows = F.least(F.col("_cum"), end) - F.greatest(F.col("_lo"), start)
