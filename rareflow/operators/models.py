@@ -70,6 +70,19 @@ def fit_scaler(vectors: DataFrame, column: str = "features") -> FeatureScaler:
     return FeatureScaler(means, stds)
 
 
+def fit_scaler_with_exclusions(silver: DataFrame) -> tuple[FeatureScaler, int]:
+    """Fit the scaler over the usable silver rows and count the unusable ones, in the same
+    single aggregate pass."""
+    usable = invalid_reason().isNull()
+    cols = [F.when(usable, F.col(c).cast("double")) for c in FEATURE_COLUMNS]
+    n = len(FEATURE_COLUMNS)
+    row = silver.agg(F.count_if(~usable).alias("excluded"),
+                     *[F.avg(c).alias(f"m{j}") for j, c in enumerate(cols)],
+                     *[F.stddev_samp(c).alias(f"s{j}") for j, c in enumerate(cols)]).first()
+    scaler = FeatureScaler(tuple(row[f"m{j}"] for j in range(n)), tuple(row[f"s{j}"] for j in range(n)))
+    return scaler, int(row["excluded"])
+
+
 def standardize(vectors: DataFrame, scaler: FeatureScaler, column: str = "features") -> DataFrame:
     """Replace the packed features with their standardised values."""
     return vectors.withColumn(column, scaler.column(F.col(column)))

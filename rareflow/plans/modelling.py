@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from rareflow.config import ModelConfig
 from rareflow.operators import models, splits
-from rareflow.operators.quality import invalid_reason
 from rareflow.operators.silver import build_silver
 from rareflow.sources import layers
 
@@ -73,9 +72,10 @@ def train_models(spark: SparkSession, silver: DataFrame, lake: str | None = None
     """Fit the scaler, then both classifiers on the train side; the test side is kept for
     scoring. The train rows are persisted while the solvers iterate over them; the keyed
     split is deterministic, so a lost partition recomputes to the same rows."""
-    excluded = silver.where(invalid_reason().isNotNull()).count()
+    scaler, excluded = models.fit_scaler_with_exclusions(silver)
     log.info("rows excluded from modelling: %d", excluded)
-    scaler, rows = split_vectors(silver, cfg)
+    vectors = models.feature_vectors(silver, (*PREDICTION_COLUMNS, "class_weight"))
+    rows = splits.keyed_split(models.standardize(vectors, scaler), seed=cfg.seed, train_percent=cfg.train_percent)
     train = rows.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = rows.where(F.col("split") == "test")
     try:

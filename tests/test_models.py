@@ -58,3 +58,13 @@ def test_logistic_optimum_gradient_is_zero(spark, data_dir):
     grad_beta = (w * (p - y)) @ x / w.sum() + 0.01 * beta
     grad_b = (w * (p - y)).sum() / w.sum()
     assert np.max(np.abs(grad_beta)) < 1e-5 and abs(grad_b) < 1e-5
+
+
+def test_one_pass_scaler_equals_two_pass(spark, data_dir):
+    silver = build_silver(read_card_txns(spark, f"{data_dir}/odd"))
+    scaler, excluded = models.fit_scaler_with_exclusions(silver)
+    vectors = models.feature_vectors(silver)
+    other = models.fit_scaler(vectors)
+    assert excluded == silver.count() - vectors.count()
+    assert np.allclose(scaler.means, other.means, rtol=1e-12)
+    assert np.allclose(np.array(scaler.stds, dtype=float), np.array(other.stds, dtype=float), rtol=1e-12)
