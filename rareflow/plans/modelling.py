@@ -107,3 +107,8 @@ def trained_for(spark: SparkSession, txns: DataFrame, source: str, cfg: ModelCon
     if key not in _TRAINED:
         _TRAINED[key] = train_models(spark, build_silver(txns), None, cfg)
     return _TRAINED[key]
+
+
+def forget_trained() -> None:
+    """Drop the models kept by `trained_for`, so the next call trains again."""
+    _TRAINED.clear()
