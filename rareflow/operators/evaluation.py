@@ -102,27 +102,32 @@ def minority_metrics(scored: DataFrame, model: str = "model") -> DataFrame:
                     _safe(tp + tn, n).alias("accuracy"), _safe(tn + fp, n).alias("baseline_accuracy")).orderBy(model)
 
 
-def _score_counts(scored: DataFrame, model: str, score: str) -> DataFrame:
-    """Positives and negatives per (model, distinct score): the curves need nothing finer,
-    and a heavily repeated score collapses to one row here."""
-    return scored.where(F.col("Class").isin(0, 1)).groupBy(model, score).agg(
+def _score_counts(scored: DataFrame, model: str, score: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Positives and negatives per (model, groups, distinct score): the curves need nothing
+    finer, and a heavily repeated score collapses to one row here."""
+    return scored.where(F.col("Class").isin(0, 1)).groupBy(model, *by, score).agg(
         F.count_if(_pos()).alias("pos"), F.count_if(_neg()).alias("neg"))
 
 
-def auc_roc(scored: DataFrame, model: str = "model", score: str = "raw_score") -> DataFrame:
-    """Exact area under the ROC curve per model: the share of (positive, negative) pairs in
-    which the positive scores higher, ties counting one half. NULL without both labels.
+def auc_roc(scored: DataFrame, model: str = "model", score: str = "raw_score", by: tuple[str, ...] = ()) -> DataFrame:
+    """Exact area under the ROC curve per model (and per `by` group): the share of
+    (positive, negative) pairs in which the positive scores higher, ties counting one half.
+    NULL without both labels.
 
     Computed without pairs: sorting the distinct scores ascending, each positive at score s
     beats the negatives below s and ties with those at s.
     """
-    counts = _score_counts(scored, model, score)
-    cum = windows.running_totals(counts, [score], ["neg"], by=[model], names=["cum_neg"])
-    part = cum.select(model, (F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.col("neg") * F.lit(0.5))).alias("w"),
+    keys = [model, *by]
+    counts = _score_counts(scored, model, score, tuple(by))
+    cum = windows.running_totals(counts, [score], ["neg"], by=keys, names=["cum_neg"])
+    part = cum.select(*keys, (F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.col("neg") * F.lit(0.5))).alias("w"),
                       "pos", "neg")
-    agg = part.groupBy(model).agg(F.sum("w").alias("w"), F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    agg = part.groupBy(*keys).agg(F.sum("w").alias("w"), F.sum("pos").alias("p"), F.sum("neg").alias("n"))
     pairs = F.col("p").cast("double") * F.col("n")
-    return agg.select(model, F.when(pairs > 0, F.col("w") / pairs).alias("auc_roc")).orderBy(model)
+    out = agg.select(*keys, F.when(pairs > 0, F.col("w") / pairs).alias("auc_roc"))
+    if by:
+        out = out.join(agg.select(*keys, F.col("p").alias("frauds"), (F.col("p") + F.col("n")).alias("rows")), keys)
+    return out.orderBy(*keys)
 
 
 def auc_roc_binned(scored: DataFrame, model: str = "model", score: str = "raw_score", bins: int = 1000) -> DataFrame:
@@ -304,3 +309,14 @@ SELECT model, CAST(least(floor(probability * 10), 9) + 1 AS INTEGER) AS bin, cou
   count(*) FILTER (WHERE Class = 1) / count(*) AS fraud_rate
 FROM {_DISTINCT} WHERE Class IN (0, 1) GROUP BY ALL
 """
+
+MODEL_AUC_BY_DAY_SQL = f"""
+WITH day AS (SELECT txn_id, CASE WHEN min(Time) < 86400 THEN 1 ELSE 2 END AS day_number FROM card_txns GROUP BY txn_id),
+s AS (SELECT d.*, day.day_number FROM {_DISTINCT} d JOIN day USING (txn_id) WHERE Class IN (0, 1)),
+pairs AS (SELECT p.model, p.day_number, sum(CASE WHEN p.raw_score > n.raw_score THEN 1.0
+                 WHEN p.raw_score = n.raw_score THEN 0.5 ELSE 0 END) AS w, count(*) AS k
+          FROM s p JOIN s n ON p.model = n.model AND p.day_number = n.day_number AND p.Class = 1 AND n.Class = 0
+          GROUP BY ALL),
+g AS (SELECT model, day_number, count(*) FILTER (WHERE Class = 1) AS frauds, count(*) AS rows FROM s GROUP BY ALL)
+SELECT g.model, g.day_number, w / k AS auc_roc, frauds, rows FROM g LEFT JOIN pairs USING (model, day_number)
+"""

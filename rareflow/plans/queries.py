@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareflow.config import SILVER_COLUMNS
+from rareflow.functions import features as fx
 from rareflow.operators import evaluation, imbalance, kpis, merge, models, profile, quality, sketches, splits
 from rareflow.operators.silver import build_silver
 from rareflow.plans import jobs, modelling
@@ -488,6 +489,15 @@ def score_lift_deciles(spark: SparkSession, source: str) -> DataFrame:
     return evaluation.score_lift_deciles(_scores(spark, source))
 
 
+def model_auc_by_day(spark: SparkSession, source: str) -> DataFrame:
+    """Exact AUC, frauds and rows per model and day of the scored transaction, to see
+    whether a model degrades over the period."""
+    days = (read_card_txns(spark, source).groupBy("txn_id").agg(F.min("Time").alias("Time"))
+            .select("txn_id", fx.day_number("Time").alias("day_number")))
+    scored = _scores(spark, source).join(days, "txn_id")
+    return evaluation.auc_roc(scored, by=("day_number",))
+
+
 def probability_calibration(spark: SparkSession, source: str) -> DataFrame:
     """Predicted probability against observed fraud rate per probability bin and model."""
     return evaluation.probability_calibration(_scores(spark, source))

@@ -49,6 +49,7 @@ CASES = [
     (q.split_balance, splits.SPLIT_BALANCE_SQL),
     (q.probability_calibration, evaluation.PROBABILITY_CALIBRATION_SQL),
     (q.hourly_rate_interval, kpis.HOURLY_RATE_INTERVAL_SQL),
+    (q.model_auc_by_day, evaluation.MODEL_AUC_BY_DAY_SQL),
 ]
 
 
