@@ -175,6 +175,26 @@ def precision_recall_curve(scored: DataFrame, model: str = "model", score: str =
     ).orderBy(model, F.desc("threshold"))
 
 
+def threshold_cost(scored: DataFrame, model: str = "model", score: str = "probability",
+                   missed_fraud_cost: float = 100.0, false_alarm_cost: float = 1.0) -> DataFrame:
+    """Per model and distinct cut-off t (flagging rows with score >= t): missed frauds,
+    false alarms, their total cost, and is_cheapest = 1 on the cut-off(s) of lowest cost.
+
+    The default costs price a missed fraud at a hundred false alarms; pass the real ones.
+    """
+    curve = precision_recall_curve(scored, model, score)
+    totals = _score_counts(scored, model, score).groupBy(model).agg(F.sum("pos").alias("_P"))
+    out = curve.join(totals, model).select(
+        model, "threshold", (F.col("_P") - F.col("tp")).alias("missed_frauds"), F.col("fp").alias("false_alarms"))
+    cost = (F.col("missed_frauds") * F.lit(float(missed_fraud_cost))
+            + F.col("false_alarms") * F.lit(float(false_alarm_cost)))
+    out = out.withColumn("cost", cost)
+    # One row per distinct cut-off and model: the minimum runs over that model's curve.
+    lowest = F.min("cost").over(Window.partitionBy(model))
+    return out.withColumn("is_cheapest", F.when(F.col("cost") == lowest, 1).otherwise(0)).orderBy(
+        model, F.desc("threshold"))
+
+
 def score_lift_deciles(scored: DataFrame, model: str = "model", score: str = "raw_score", n: int = 10) -> DataFrame:
     """Per model: rows ordered by score descending, then txn_id, cut into n tiles; per tile
     rows, frauds, score range, and the share of all frauds caught by tiles 1..t."""
@@ -320,3 +340,15 @@ pairs AS (SELECT p.model, p.day_number, sum(CASE WHEN p.raw_score > n.raw_score
 g AS (SELECT model, day_number, count(*) FILTER (WHERE Class = 1) AS frauds, count(*) AS rows FROM s GROUP BY ALL)
 SELECT g.model, g.day_number, w / k AS auc_roc, frauds, rows FROM g LEFT JOIN pairs USING (model, day_number)
 """
+
+THRESHOLD_COST_SQL = f"""
+WITH s AS (SELECT * FROM {_DISTINCT} WHERE Class IN (0, 1)),
+t AS (SELECT DISTINCT model, probability AS threshold FROM s),
+tot AS (SELECT model, count(*) FILTER (WHERE Class = 1) AS P FROM s GROUP BY model),
+c AS (SELECT t.model, t.threshold,
+  P - (SELECT count(*) FROM s WHERE s.model = t.model AND Class = 1 AND probability >= t.threshold) AS missed_frauds,
+  (SELECT count(*) FROM s WHERE s.model = t.model AND Class = 0 AND probability >= t.threshold) AS false_alarms
+  FROM t JOIN tot USING (model)),
+k AS (SELECT *, CAST(missed_frauds * 100.0 + false_alarms * 1.0 AS DOUBLE) AS cost FROM c)
+SELECT *, CASE WHEN cost = min(cost) OVER (PARTITION BY model) THEN 1 ELSE 0 END AS is_cheapest FROM k
+"""

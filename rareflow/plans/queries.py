@@ -498,6 +498,12 @@ def model_auc_by_day(spark: SparkSession, source: str) -> DataFrame:
     return evaluation.auc_roc(scored, by=("day_number",))
 
 
+def threshold_cost(spark: SparkSession, source: str) -> DataFrame:
+    """Cost of flagging at each probability cut-off per model (a missed fraud priced at a
+    hundred false alarms), with the cheapest cut-off marked."""
+    return evaluation.threshold_cost(_scores(spark, source))
+
+
 def probability_calibration(spark: SparkSession, source: str) -> DataFrame:
     """Predicted probability against observed fraud rate per probability bin and model."""
     return evaluation.probability_calibration(_scores(spark, source))

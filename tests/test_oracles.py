@@ -50,6 +50,7 @@ CASES = [
     (q.probability_calibration, evaluation.PROBABILITY_CALIBRATION_SQL),
     (q.hourly_rate_interval, kpis.HOURLY_RATE_INTERVAL_SQL),
     (q.model_auc_by_day, evaluation.MODEL_AUC_BY_DAY_SQL),
+    (q.threshold_cost, evaluation.THRESHOLD_COST_SQL),
 ]
 
 
