@@ -77,3 +77,6 @@ class ModelConfig:
     rf_trees: int = 100
     rf_depth: int = 10
     rf_bins: int = 32
+    # Rows the feature scaler is fitted on: "all" usable rows (the job's choice, which lets
+    # test rows shape the scaling) or "train" rows only.
+    scaler_rows: str = "all"

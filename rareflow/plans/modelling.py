@@ -72,10 +72,14 @@ def train_models(spark: SparkSession, silver: DataFrame, lake: str | None = None
     """Fit the scaler, then both classifiers on the train side; the test side is kept for
     scoring. The train rows are persisted while the solvers iterate over them; the keyed
     split is deterministic, so a lost partition recomputes to the same rows."""
-    scaler, excluded = models.fit_scaler_with_exclusions(silver)
-    log.info("rows excluded from modelling: %d", excluded)
-    vectors = models.feature_vectors(silver, (*PREDICTION_COLUMNS, "class_weight"))
-    rows = splits.keyed_split(models.standardize(vectors, scaler), seed=cfg.seed, train_percent=cfg.train_percent)
+    if cfg.scaler_rows not in ("all", "train"):
+        raise ValueError(f"scaler_rows must be 'all' or 'train', not {cfg.scaler_rows!r}")
+    sided = splits.keyed_split(silver, seed=cfg.seed, train_percent=cfg.train_percent)
+    fit_on = sided if cfg.scaler_rows == "all" else sided.where(F.col("split") == "train")
+    scaler, excluded = models.fit_scaler_with_exclusions(fit_on)
+    log.info("rows excluded from modelling (%s rows): %d", cfg.scaler_rows, excluded)
+    vectors = models.feature_vectors(sided, (*PREDICTION_COLUMNS, "class_weight", "split"))
+    rows = models.standardize(vectors, scaler)
     train = rows.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = rows.where(F.col("split") == "test")
     try:

@@ -68,3 +68,15 @@ def test_one_pass_scaler_equals_two_pass(spark, data_dir):
     assert excluded == silver.count() - vectors.count()
     assert np.allclose(scaler.means, other.means, rtol=1e-12)
     assert np.allclose(np.array(scaler.stds, dtype=float), np.array(other.stds, dtype=float), rtol=1e-12)
+
+
+def test_scaler_fitted_on_train_rows_only(spark, data_dir):
+    from rareflow.config import ModelConfig
+    from rareflow.operators import splits
+    source = f"{data_dir}/sf0.001"
+    silver = build_silver(read_card_txns(spark, source))
+    trained = modelling.train_models(spark, silver, cfg=ModelConfig(scaler_rows="train", rf_trees=5))
+    train = splits.keyed_split(models.feature_vectors(silver)).where(F.col("split") == "train")
+    expected = models.fit_scaler(train)
+    assert np.allclose(trained.scaler.means, expected.means, rtol=1e-12)
+    assert trained.test.where(F.col("split") != "test").count() == 0
