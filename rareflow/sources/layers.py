@@ -37,14 +37,18 @@ def write_bronze(df: DataFrame, root: str, at=None, name: str = "transactions")
     return path
 
 
-def write_silver(df: DataFrame, root: str, by: str = "Class", name: str = "transactions") -> str:
+def write_silver(df: DataFrame, root: str, by: str = "Class", name: str = "transactions",
+                 compact: bool = False) -> str:
     """Overwrite the silver table, one folder per label value.
 
-    Rows are not repartitioned by the label first: labels are heavily skewed, so one task
-    would write nearly everything. Each task writes the labels it holds.
+    By default rows are not moved before the write: labels are heavily skewed, so
+    partitioning by the label would give one task nearly everything. Each task writes the
+    labels it holds, which leaves one small file per task in the rare label's folder. With
+    ``compact=True`` a rebalance by label lets adaptive execution split the large label into
+    advisory-size pieces and merge the small ones, at the cost of one shuffle.
     """
     path = layer_path(root, "silver", name)
-    write_table(df, path, partition_by=(by,))
+    write_table(df.hint("rebalance", by) if compact else df, path, partition_by=(by,))
     return path
 
 

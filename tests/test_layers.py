@@ -97,3 +97,12 @@ def test_csv_reader_declared_and_inferred(spark):
     assert inferred["Time"] == "double" and inferred["Class"] == "int"
     declared = read_csv(spark, folder)
     assert dict(declared.dtypes)["txn_id"] == "bigint" and declared.count() == 2
+
+
+def test_compact_silver_write_keeps_every_row(spark, data_dir):
+    lake = tempfile.mkdtemp(prefix="lake-")
+    silver = build_silver(read_card_txns(spark, f"{data_dir}/sf0.001")).repartition(6)
+    path = layers.write_silver(silver, lake, compact=True)
+    back = spark.read.parquet(path)
+    assert sorted(map(str, back.select(*silver.columns).collect())) == sorted(map(str, silver.collect()))
+    assert "RebalancePartitions" in silver.hint("rebalance", "Class")._jdf.queryExecution().analyzed().toString()
