@@ -190,6 +190,19 @@ def amount_ntiles(df: DataFrame, n: int = 10) -> DataFrame:
                                  "fraud_rate_pct").orderBy("tile")
 
 
+def amount_decile_by_period(silver: DataFrame, n: int = 10) -> DataFrame:
+    """The equal-count amount tiles of `amount_ntiles`, each split into night and day rows:
+    per (tile, time_of_day) present, total_txns, fraud_count and fraud_rate_pct."""
+    rows = silver.where(F.col("Amount").isNotNull()).withColumn("time_of_day", fx.time_of_day("is_night"))
+    keys = rows.groupBy("Amount", "txn_id", "Class", "time_of_day").agg(F.count(F.lit(1)).alias("n"))
+    total = rows.select(F.count(F.lit(1))).scalar()
+    tiled = windows.weighted_tiles(keys, ["Amount", "txn_id", "Class", "time_of_day"], total, n)
+    out = tiled.groupBy("tile", "time_of_day").agg(
+        F.sum("rows").cast("bigint").alias("total_txns"),
+        F.coalesce(F.sum(F.when(_pos(), F.col("rows"))), F.lit(0)).cast("bigint").alias("fraud_count"))
+    return with_rate(out).orderBy("tile", F.desc("time_of_day"))
+
+
 # Two-sided 95% normal quantile, for the Wilson score interval.
 Z95 = 1.959963984540054
 
@@ -339,3 +352,16 @@ SELECT hour_of_day, total_txns, fraud_count, fraud_rate_pct,
     / (1 + z2 / total_txns) AS rate_high_pct
 FROM w
 """
+
+AMOUNT_DECILE_BY_PERIOD_SQL = _SILVER_CTE + f"""
+, r AS (SELECT Class, CASE WHEN is_night = 1 THEN 'Night (12AM-5AM)' ELSE 'Day (6AM-11PM)' END AS time_of_day,
+    row_number() OVER (ORDER BY Amount, txn_id, Class,
+      CASE WHEN is_night = 1 THEN 'Night (12AM-5AM)' ELSE 'Day (6AM-11PM)' END) AS pos,
+    count(*) OVER () AS n FROM silver WHERE Amount IS NOT NULL),
+t AS (SELECT *, n // 10 AS q, n % 10 AS m FROM r),
+u AS (SELECT *, CASE WHEN pos <= m * (q + 1) THEN (pos - 1) // (q + 1) + 1
+                     ELSE m + (pos - m * (q + 1) - 1) // q + 1 END AS tile FROM t)
+SELECT CAST(tile AS INTEGER) AS tile, time_of_day, count(*) AS total_txns,
+  count(*) FILTER (WHERE Class = 1) AS fraud_count, {_sql_rate()} AS fraud_rate_pct
+FROM u GROUP BY ALL
+"""

@@ -100,6 +100,11 @@ def amount_ntiles(spark: SparkSession, source: str) -> DataFrame:
     return kpis.amount_ntiles(read_card_txns(spark, source))
 
 
+def amount_decile_by_period(spark: SparkSession, source: str) -> DataFrame:
+    """Fraud rate per amount decile, split into night and day."""
+    return kpis.amount_decile_by_period(_silver(spark, source))
+
+
 def peak_risk_bucket(spark: SparkSession, source: str) -> DataFrame:
     """Amount bands flagged when their fraud rate is the highest."""
     return kpis.peak_risk_bucket(kpis.amount_buckets(_silver(spark, source)))

@@ -51,6 +51,7 @@ CASES = [
     (q.hourly_rate_interval, kpis.HOURLY_RATE_INTERVAL_SQL),
     (q.model_auc_by_day, evaluation.MODEL_AUC_BY_DAY_SQL),
     (q.threshold_cost, evaluation.THRESHOLD_COST_SQL),
+    (q.amount_decile_by_period, kpis.AMOUNT_DECILE_BY_PERIOD_SQL),
 ]
 
 
