@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rareflow.llm import length_histogram, packing, piece_codec, quality_rules, url_filter
+from rareflow.llm import jaccard_join, length_histogram, packing, piece_codec, quality_rules, url_filter
 from rareflow.sources.tables import read_table
 
 
@@ -45,3 +45,8 @@ def piece_round_trip(spark: SparkSession, source: str) -> DataFrame:
     coded = piece_codec.encode_decode(read_table(spark, source, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's class of near-duplicates and its number of links."""
+    return jaccard_join.similar_documents(read_table(spark, source, "documents"))
