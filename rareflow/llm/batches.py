@@ -7,13 +7,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Rows handled at once; long texts then hold little memory beside the incoming batch.
 SLICE = 512
 
 
 def map_slices(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
-               schema: str, rows: int = SLICE) -> DataFrame:
+               schema: str | StructType, rows: int = SLICE) -> DataFrame:
     """Apply `make()` (called once per task, to load models) to every slice of `rows` rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

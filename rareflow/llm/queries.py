@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rareflow.llm import jaccard_join, length_histogram, packing, piece_codec, quality_rules, url_filter
+from rareflow.llm import jaccard_join, length_histogram, line_dedup, packing, passages, piece_codec, quality_rules, url_filter
 from rareflow.sources.tables import read_table
 
 
@@ -50,3 +50,14 @@ def piece_round_trip(spark: SparkSession, source: str) -> DataFrame:
 def document_classes(spark: SparkSession, source: str) -> DataFrame:
     """Every document's class of near-duplicates and its number of links."""
     return jaccard_join.similar_documents(read_table(spark, source, "documents"))
+
+
+def unique_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Every document with only the first of similar lines left, and how many were taken out."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs, dropped="n_dropped")
+
+
+def passage_repeats(spark: SparkSession, source: str) -> DataFrame:
+    """Every passage of fifty words or more that an earlier document has too."""
+    return passages.repeated_passages(read_table(spark, source, "documents"))
