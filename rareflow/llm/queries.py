@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rareflow.llm import jaccard_join, length_histogram, line_dedup, packing, passages, piece_codec, quality_rules, url_filter
+from rareflow.llm import (jaccard_join, length_histogram, line_dedup, packing, passages, piece_codec,
+                          quality_rules, rule_ensemble, url_filter, vector_dedup)
 from rareflow.sources.tables import read_table
 
 
@@ -61,3 +62,13 @@ def unique_lines(spark: SparkSession, source: str) -> DataFrame:
 def passage_repeats(spark: SparkSession, source: str) -> DataFrame:
     """Every passage of fifty words or more that an earlier document has too."""
     return passages.repeated_passages(read_table(spark, source, "documents"))
+
+
+def vector_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Every vector's links and component among all vectors, whatever their labels."""
+    return vector_dedup.similar_vectors(read_table(spark, source, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's quality score from the rule ensemble."""
+    return rule_ensemble.score_documents(read_table(spark, source, "documents"), read_table(spark, source, "labels"))
