@@ -125,7 +125,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     places = first_lines(docs, id_col, text_col, threshold).select(
         F.col("id").alias("_line_id"), F.col("places").alias("_line_places"))
     joined = docs.join(places, F.col(id_col).cast("bigint") == F.col("_line_id"), "left").drop("_line_id")
-    schema = T.StructType([*docs.schema.fields] + [T.StructField(dropped, T.LongType())] * bool(dropped))
+    schema = T.StructType([*docs.schema.fields, *([T.StructField(dropped, T.LongType())] if dropped else [])])
 
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:

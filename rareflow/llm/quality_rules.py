@@ -81,7 +81,7 @@ def base_failed(s: Column) -> Column:
 RULES: dict[str, Callable[[Column, Column], Column]] = {
     "odd_word_length": lambda t, s: (s["word_chars"] < 2 * s["n_words"]) | (s["word_chars"] > 15 * s["n_words"]),
     "symbols": lambda t, s: 10 * s["n_symbols"] > s["n_words"],
-    "repeated_lines": lambda t, s: 10 * s["n_dup_lines"] > 3 * s["n_lines"],
+    "repeated_lines": lambda t, s: 2 * s["n_dup_lines"] > s["n_lines"],
     "few_letters": lambda t, s: 2 * F.length(F.regexp_replace(t, r"\P{L}+", "")) < s["word_chars"],
     "replacement_characters": lambda t, s: 100 * (F.length(t) - F.length(F.regexp_replace(t, "�", "")))
     > s["n_words"],
