@@ -18,7 +18,7 @@ def _col(c) -> Column:
 
 def _int_div(a: Column, b: Column) -> Column:
     """Integer quotient of two non-negative bigints."""
-    return ((a - F.pmod(a, b)) / b).cast("bigint")
+    return F.call_function("div", a, F.nullif(b, F.lit(0).cast("bigint")))
 
 
 def ratio_half_up(num, den, places: int) -> Column:

@@ -153,7 +153,7 @@ def roc_curve(scored: DataFrame, model: str = "model", score: str = "raw_score")
     counts = _score_counts(scored, model, score)
     cum = windows.running_totals(counts, [F.desc(score)], ["pos", "neg"], by=[model], names=["cum_pos", "cum_neg"])
     totals = cum.groupBy(model).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    joined = cum.join(totals, model)
+    joined = cum.join(F.broadcast(totals), model)  # a row per model
     return joined.select(
         model, F.col(score).alias("threshold"),
         F.when(F.col("P") > 0, F.col("cum_pos") / F.col("P")).alias("tpr"),
@@ -167,7 +167,7 @@ def precision_recall_curve(scored: DataFrame, model: str = "model", score: str =
     counts = _score_counts(scored, model, score)
     cum = windows.running_totals(counts, [F.desc(score)], ["pos", "neg"], by=[model], names=["tp", "fp"])
     totals = cum.groupBy(model).agg(F.sum("pos").alias("P"))
-    joined = cum.join(totals, model)
+    joined = cum.join(F.broadcast(totals), model)  # a row per model
     return joined.select(
         model, F.col(score).alias("threshold"), "tp", "fp",
         (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
@@ -184,14 +184,14 @@ def threshold_cost(scored: DataFrame, model: str = "model", score: str = "probab
     """
     curve = precision_recall_curve(scored, model, score)
     totals = _score_counts(scored, model, score).groupBy(model).agg(F.sum("pos").alias("_P"))
-    out = curve.join(totals, model).select(
+    out = curve.join(F.broadcast(totals), model).select(
         model, "threshold", (F.col("_P") - F.col("tp")).alias("missed_frauds"), F.col("fp").alias("false_alarms"))
     cost = (F.col("missed_frauds") * F.lit(float(missed_fraud_cost))
             + F.col("false_alarms") * F.lit(float(false_alarm_cost)))
     out = out.withColumn("cost", cost)
-    # One row per distinct cut-off and model: the minimum runs over that model's curve.
-    lowest = F.min("cost").over(Window.partitionBy(model))
-    return out.withColumn("is_cheapest", F.when(F.col("cost") == lowest, 1).otherwise(0)).orderBy(
+    lowest = out.groupBy(model).agg(F.min("cost").alias("_lowest"))  # a row per model
+    return out.join(F.broadcast(lowest), model).withColumn(
+        "is_cheapest", F.when(F.col("cost") == F.col("_lowest"), 1).otherwise(0)).drop("_lowest").orderBy(
         model, F.desc("threshold"))
 
 
@@ -200,7 +200,7 @@ def score_lift_deciles(scored: DataFrame, model: str = "model", score: str = "ra
     rows, frauds, score range, and the share of all frauds caught by tiles 1..t."""
     keys = scored.groupBy(model, score, "txn_id", "Class").agg(F.count(F.lit(1)).alias("n"))
     sizes = keys.groupBy(model).agg(F.sum("n").alias("_R"))
-    with_size = keys.join(sizes, model)
+    with_size = keys.join(F.broadcast(sizes), model)  # a row per model
     tiled = windows.weighted_tiles(with_size, [F.desc(score), F.asc("txn_id"), F.asc("Class")], F.col("_R"), n,
                                    by=[model])
     per_tile = tiled.groupBy(model, "tile").agg(
@@ -331,7 +331,7 @@ FROM {_DISTINCT} WHERE Class IN (0, 1) GROUP BY ALL
 """
 
 MODEL_AUC_BY_DAY_SQL = f"""
-WITH day AS (SELECT txn_id, CASE WHEN min(Time) < 86400 THEN 1 ELSE 2 END AS day_number FROM card_txns GROUP BY txn_id),
+WITH day AS (SELECT txn_id, CAST(floor(min(Time) / 86400) AS BIGINT) + 1 AS day_number FROM card_txns WHERE Time IS NOT NULL GROUP BY txn_id),
 s AS (SELECT d.*, day.day_number FROM {_DISTINCT} d JOIN day USING (txn_id) WHERE Class IN (0, 1)),
 pairs AS (SELECT p.model, p.day_number, sum(CASE WHEN p.raw_score > n.raw_score THEN 1.0
                  WHEN p.raw_score = n.raw_score THEN 0.5 ELSE 0 END) AS w, count(*) AS k

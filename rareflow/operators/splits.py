@@ -39,7 +39,7 @@ def stratified_split(df: DataFrame, key: str = "txn_id", seed: int = 42, train_p
     keys = df.groupBy(label, key).agg(F.count(F.lit(1)).alias("_c")).withColumn("_h", split_hash(key, seed))
     cum = windows.running_totals(keys, ["_h", key], ["_c"], by=[label], names=["_cum"])
     sizes = keys.groupBy(label).agg(F.sum("_c").alias("_n"))
-    joined = cum.join(sizes, cum[label].eqNullSafe(sizes[label])).drop(sizes[label])
+    joined = cum.join(F.broadcast(sizes), cum[label].eqNullSafe(sizes[label])).drop(sizes[label])
     cut = F.floor((F.col("_n") * F.lit(train_percent) + F.lit(50)) / F.lit(100))
     before = F.col("_cum") - F.col("_c")
     train = F.least(F.greatest(cut - before, F.lit(0)), F.col("_c"))

@@ -30,7 +30,7 @@ CSV_REPORTS = {
     "hourly_fraud": ["hour_of_day"],
     "daily_fraud": ["day_number"],
     "amount_buckets": ["amount_bucket"],
-    "night_vs_day": ["-time_of_day"],
+    "night_vs_day": ["time_of_day"],
 }
 
 

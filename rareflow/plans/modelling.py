@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +28,29 @@ _DEFAULT = ModelConfig()
 
 @dataclass
 class TrainedModels:
-    """What one training run produced."""
+    """One training run. Each model is fitted when it is first asked for."""
 
     scaler: models.FeatureScaler
-    logistic: object
-    forest: object
+    train: DataFrame
     test: DataFrame
     cfg: ModelConfig = field(default_factory=ModelConfig)
 
+    def _fitted(self, fit):
+        """`fit` on the train rows, persisted while its solver iterates over them."""
+        rows = self.train.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return fit(rows, self.cfg)
+        finally:
+            rows.unpersist()
+
+    @cached_property
+    def logistic(self):
+        return self._fitted(models.fit_logistic)
+
+    @cached_property
+    def forest(self):
+        return self._fitted(models.fit_forest)
+
     def scores(self, which: str, keep: tuple[str, ...] = ("txn_id", "Class")) -> DataFrame:
         """Test-side scores of 'logistic' or 'forest': the `keep` columns, raw_score,
         probability, prediction."""
@@ -69,9 +85,9 @@ def split_vectors(silver: DataFrame, cfg: ModelConfig = _DEFAULT):
 
 def train_models(spark: SparkSession, silver: DataFrame, lake: str | None = None,
                  cfg: ModelConfig = _DEFAULT) -> TrainedModels:
-    """Fit the scaler, then both classifiers on the train side; the test side is kept for
-    scoring. The train rows are persisted while the solvers iterate over them; the keyed
-    split is deterministic, so a lost partition recomputes to the same rows."""
+    """Fit the scaler and split the rows; the classifiers are fitted on the train side on first
+    use, and the test side is kept for scoring. The keyed split is deterministic, so a lost
+    partition recomputes to the same rows."""
     if cfg.scaler_rows not in ("all", "train"):
         raise ValueError(f"scaler_rows must be 'all' or 'train', not {cfg.scaler_rows!r}")
     sided = splits.keyed_split(silver, seed=cfg.seed, train_percent=cfg.train_percent)
@@ -80,16 +96,11 @@ def train_models(spark: SparkSession, silver: DataFrame, lake: str | None = None
     log.info("rows excluded from modelling (%s rows): %d", cfg.scaler_rows, excluded)
     vectors = models.feature_vectors(sided, (*PREDICTION_COLUMNS, "class_weight", "split"))
     rows = models.standardize(vectors, scaler)
-    train = rows.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
-    try:
-        logistic = models.fit_logistic(train, cfg)
-        forest = models.fit_forest(train, cfg)
-    finally:
-        train.unpersist()
     if lake is not None:
         layers.write_gold({"feature_scaler": scaler.to_frame(spark)}, lake)
-    return TrainedModels(scaler, logistic, forest, test, cfg)
+    return TrainedModels(scaler, train, test, cfg)
 
 
 def write_predictions(spark: SparkSession, trained: TrainedModels, lake: str, at=None) -> str:
@@ -106,8 +117,10 @@ _TRAINED: dict[tuple, TrainedModels] = {}
 
 
 def trained_for(spark: SparkSession, txns: DataFrame, source: str, cfg: ModelConfig = _DEFAULT) -> TrainedModels:
-    """Models trained on one input folder, fitted once per session and input."""
-    key = (spark.sparkContext.applicationId, source, cfg)
+    """Models trained on one input folder, fitted once per session and state of its files."""
+    files = F.xxhash64(*[f"_metadata.{x}" for x in ("file_path", "file_size", "file_modification_time")])
+    state = txns.select(files.alias("f")).distinct().agg(F.count("*"), F.bit_xor("f")).first()
+    key = (spark.sparkContext.applicationId, source, *state, cfg)
     if key not in _TRAINED:
         _TRAINED[key] = train_models(spark, build_silver(txns), None, cfg)
     return _TRAINED[key]

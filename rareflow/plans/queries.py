@@ -1,8 +1,9 @@
 """Every report as a function of (spark, source folder) returning a DataFrame.
 
 `source` is a folder holding the input tables as Parquet (`card_txns`, `model_scores`,
-`txn_csv_lines`). Reports that write a layer write it under the session's lake folder for
-that source (see `rareflow.sources.lake`) and return what they read back.
+`txn_csv_lines`). Reports that write a layer write it to a new run folder of the session's
+lake for that source (see `rareflow.sources.lake`) and return what they read back, so no
+later report changes what an earlier one returned.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from rareflow.operators import evaluation, imbalance, kpis, merge, models, profi
 from rareflow.operators.silver import build_silver
 from rareflow.plans import jobs, modelling
 from rareflow.sources import csv_lines, layers
-from rareflow.sources.lake import lake_for
-from rareflow.sources.tables import read_card_txns, read_csv_lines, read_model_scores
+from rareflow.sources.lake import lake_for, run_lake
+from rareflow.sources.tables import query, read_card_txns, read_csv_lines, read_model_scores
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ def _silver(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _gold(spark: SparkSession, source: str, name: str, df: DataFrame) -> DataFrame:
-    return jobs.write_gold_table(spark, df, lake_for(spark, source), name)
+    return jobs.write_gold_table(spark, df, run_lake(spark, source), name)
 
 
 # Gold KPIs -----------------------------------------------------------------------------
@@ -74,7 +75,7 @@ def cumulative_fraud(spark: SparkSession, source: str) -> DataFrame:
 def top_frauds(spark: SparkSession, source: str) -> DataFrame:
     """The highest-value frauds, ten or more on ties, read from the label-1 folder of the
     silver layer (gold table)."""
-    lake = lake_for(spark, source)
+    lake = run_lake(spark, source)
     layers.write_silver(_silver(spark, source), lake)
     frauds = jobs.read_back_silver(spark, lake, label=1)
     return jobs.write_gold_table(spark, kpis.top_frauds(frauds), lake, "top_frauds")
@@ -213,7 +214,7 @@ def approx_distinct_txns(spark: SparkSession, source: str) -> DataFrame:
 def dedup_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Transactions with exact repeated rows removed, written as the deduplicated bronze
     table and read back."""
-    lake = lake_for(spark, source)
+    lake = run_lake(spark, source)
     path = layers.layer_path(lake, "bronze", "transactions_dedup")
     layers.write_table(quality.dedup_rows(read_card_txns(spark, source)), path)
     return spark.read.parquet(path)
@@ -226,7 +227,7 @@ def duplicate_report(spark: SparkSession, source: str) -> DataFrame:
 
 def invalid_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Rows unfit for modelling with a reason, written to a quarantine table and read back."""
-    lake = lake_for(spark, source)
+    lake = run_lake(spark, source)
     path = layers.layer_path(lake, "quarantine", "transactions")
     layers.write_table(quality.invalid_transactions(read_card_txns(spark, source)), path)
     return spark.read.parquet(path)
@@ -246,7 +247,7 @@ def _judged(spark: SparkSession, source: str) -> DataFrame:
 def bronze_from_csv(spark: SparkSession, source: str) -> DataFrame:
     """Valid delivery lines, typed with the declared schema and stamped, written to bronze
     (invalid lines to the quarantine) and read back."""
-    lake = lake_for(spark, source)
+    lake = run_lake(spark, source)
     judged = _judged(spark, source)
     layers.write_table(csv_lines.quarantine_rows(judged), layers.layer_path(lake, "quarantine", "csv_lines"))
     path = layers.write_bronze(csv_lines.valid_rows(judged), lake, name="csv_transactions")
@@ -267,17 +268,17 @@ def infer_csv_schema(spark: SparkSession, source: str) -> DataFrame:
 
 def delivery_file_summary(spark: SparkSession, source: str) -> DataFrame:
     """Per delivery file: header, blank, valid and invalid lines, and distinct ids. Warns
-    about files without a valid line."""
+    about files without a valid line, all of which a gold table lists."""
     summary = csv_lines.delivery_summary(_judged(spark, source))
-    empty = [r[0] for r in summary.where(F.col("valid") == 0).select("file_name").limit(20).collect()]
-    if empty:
-        log.warning("delivery files without a valid line: %s", ", ".join(empty))
+    empty = _gold(spark, source, "empty_deliveries", summary.where(F.col("valid") == 0))
+    if n := empty.count():
+        log.warning("%d delivery files without a valid line; gold table empty_deliveries lists them", n)
     return summary
 
 
 def merge_csv_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """Valid delivery rows upserted into a table keyed by txn_id, the latest line winning."""
-    lake = lake_for(spark, source)
+    lake = lake_for(spark, source)  # the table outlives a run
     rows = csv_lines.valid_rows(_judged(spark, source))
     path = merge.upsert(spark, rows, layers.layer_path(lake, "silver", "txn_merged"))
     return spark.read.parquet(path)
@@ -287,38 +288,50 @@ def merge_csv_deliveries(spark: SparkSession, source: str) -> DataFrame:
 
 def bronze_stamp(spark: SparkSession, source: str) -> DataFrame:
     """Typed transactions written to bronze with an ingestion timestamp, read back."""
-    return jobs.bronze_stamp(spark, read_card_txns(spark, source), lake_for(spark, source))
+    return jobs.bronze_stamp(spark, read_card_txns(spark, source), run_lake(spark, source))
 
 
 def silver_build(spark: SparkSession, source: str) -> DataFrame:
     """Silver rows written partitioned by label and read back, in silver column order."""
-    lake = lake_for(spark, source)
+    lake = run_lake(spark, source)
     jobs.silver_build(spark, read_card_txns(spark, source), lake)
     return jobs.read_back_silver(spark, lake).select(*SILVER_COLUMNS)
 
 
+FRAUD_AMOUNTS = """
+SELECT Amount, COUNT(*) AS total_txns, SUM(CASE WHEN Class = 1 THEN 1 ELSE 0 END) AS fraud_count
+FROM transactions GROUP BY Amount HAVING SUM(CASE WHEN Class = 1 THEN 1 ELSE 0 END) > 0
+"""
+
+
+def query_silver(spark: SparkSession, source: str, sql: str = FRAUD_AMOUNTS) -> DataFrame:
+    """Any SELECT over the silver rows, as view `transactions`; by default the exact amounts
+    at which fraud occurs, to find card testing."""
+    return query(spark, _silver(spark, source), sql)
+
+
 def silver_positive_rows(spark: SparkSession, source: str) -> DataFrame:
     """Fraud rows only, read from the label-1 folder of silver."""
-    lake = lake_for(spark, source)
+    lake = run_lake(spark, source)
     jobs.silver_build(spark, read_card_txns(spark, source), lake)
     return jobs.read_back_silver(spark, lake, label=1)
 
 
 def gold_kpi_refresh(spark: SparkSession, source: str) -> DataFrame:
     """The seven gold KPI tables rebuilt from silver, with their row counts."""
-    lake = lake_for(spark, source)
+    lake = run_lake(spark, source)
     jobs.silver_build(spark, read_card_txns(spark, source), lake)
     return jobs.gold_kpi_refresh(spark, lake)
 
 
 def layer_row_counts(spark: SparkSession, source: str) -> DataFrame:
     """Bronze and silver read back and counted per label."""
-    return jobs.layer_row_counts(spark, read_card_txns(spark, source), lake_for(spark, source))
+    return jobs.layer_row_counts(spark, read_card_txns(spark, source), run_lake(spark, source))
 
 
 def export_csv_reports(spark: SparkSession, source: str) -> DataFrame:
     """Five KPI tables and the forest's importances exported as CSV, with row counts."""
-    lake = lake_for(spark, source)
+    lake = run_lake(spark, source)
     txns = read_card_txns(spark, source)
     jobs.silver_build(spark, txns, lake)
     trained = modelling.trained_for(spark, txns, source)
@@ -327,7 +340,7 @@ def export_csv_reports(spark: SparkSession, source: str) -> DataFrame:
 
 def run_all(spark: SparkSession, source: str) -> DataFrame:
     """The whole job end to end, with one row per written table."""
-    return jobs.run_all(spark, source, lake_for(spark, source))
+    return jobs.run_all(spark, source, run_lake(spark, source))
 
 
 # Models --------------------------------------------------------------------------------
@@ -342,7 +355,7 @@ def feature_vectors(spark: SparkSession, source: str) -> DataFrame:
 def standardized_features(spark: SparkSession, source: str) -> DataFrame:
     """Features standardised with means and sample deviations of all usable rows."""
     scaler, std = modelling.standardized_vectors(_silver(spark, source))
-    layers.write_gold({"feature_scaler": scaler.to_frame(spark)}, lake_for(spark, source))
+    layers.write_gold({"feature_scaler": scaler.to_frame(spark)}, run_lake(spark, source))
     return std
 
 
@@ -377,7 +390,7 @@ def logistic_scores(spark: SparkSession, source: str) -> DataFrame:
 def forest_scores(spark: SparkSession, source: str) -> DataFrame:
     """Test-side scores of the class-weighted random forest; the gold predictions table is
     written alongside."""
-    lake = lake_for(spark, source)
+    lake = run_lake(spark, source)
     trained = modelling.trained_for(spark, read_card_txns(spark, source), source)
     modelling.write_predictions(spark, trained, lake)
     return trained.scores("forest")
@@ -399,7 +412,7 @@ def logistic_optimum(spark: SparkSession, source: str) -> DataFrame:
 def feature_importance(spark: SparkSession, source: str) -> DataFrame:
     """The forest's impurity importances, written as a gold table, highest first."""
     trained = modelling.trained_for(spark, read_card_txns(spark, source), source)
-    out = jobs.write_gold_table(spark, trained.importances(spark), lake_for(spark, source), "feature_importance")
+    out = jobs.write_gold_table(spark, trained.importances(spark), run_lake(spark, source), "feature_importance")
     return out.orderBy(F.desc("importance"), "feature")
 
 
@@ -497,8 +510,8 @@ def score_lift_deciles(spark: SparkSession, source: str) -> DataFrame:
 def model_auc_by_day(spark: SparkSession, source: str) -> DataFrame:
     """Exact AUC, frauds and rows per model and day of the scored transaction, to see
     whether a model degrades over the period."""
-    days = (read_card_txns(spark, source).groupBy("txn_id").agg(F.min("Time").alias("Time"))
-            .select("txn_id", fx.day_number("Time").alias("day_number")))
+    days = (read_card_txns(spark, source).where("Time is not null").groupBy("txn_id").agg(F.min("Time").alias("Time"))
+            .select("txn_id", fx.day_number("Time", capped=False).alias("day_number")))
     scored = _scores(spark, source).join(days, "txn_id")
     return evaluation.auc_roc(scored, by=("day_number",))
 

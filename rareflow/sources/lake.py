@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +56,9 @@ def lake_for(spark: SparkSession, source: str) -> str:
     name = os.path.basename(source.rstrip("/")) or "input"
     tag = hashlib.sha1(source.encode()).hexdigest()[:8]
     return f"{lake_root(spark)}/{name}-{tag}"
+
+
+def run_lake(spark: SparkSession, source: str) -> str:
+    """A new folder in an input's lake, so that a run never replaces files that results of
+    earlier runs still read."""
+    return f"{lake_for(spark, source)}/run-{uuid.uuid4().hex[:12]}"
