@@ -77,6 +77,26 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return map_slices(asked, make, "id bigint, place int, line bigint, bands array<bigint>")
 
 
+def _shared_keys(lines: DataFrame) -> DataFrame:
+    """(item, key) of distinct lines (line, bands) whose band another line may have too.
+
+    Few bands are shared, so only the keys are counted first; a line travels with its key only
+    where the sieve of the shared keys lets it through."""
+    several = lines.select(F.explode("bands").alias("key")).groupBy("key").count().where("count > 1")
+    wanted = sieve(several.select("key"))
+
+    def make():
+        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+            keys = batch.column(1).flatten().to_numpy()
+            let = passes(wanted.value, keys)
+            items = np.repeat(batch.column(0).to_numpy(), BANDS)
+            return pa.RecordBatch.from_arrays([pa.array(items[let]), pa.array(keys[let])], names=["item", "key"])
+
+        return step
+
+    return map_slices(lines.select("line", "bands"), make, "item bigint, key bigint", rows=10_000)
+
+
 def _texts(docs: DataFrame, text_col: str, wanted) -> DataFrame:
     """(item, content) of the distinct lines that the sieve `wanted` lets through."""
 
@@ -100,9 +120,8 @@ def first_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """(id, places): the lines of each document, from 0, that stand for their component."""
     checkpoint_root(docs.sparkSession)
     lines = _lines(docs, id_col, text_col).checkpoint()
-    keys = lines.groupBy("line").agg(F.first("bands").alias("bands")).select(
-        F.col("line").alias("item"), F.explode("bands").alias("key"))
-    members = shared_buckets(keys).select("item", "bucket", "n").distinct().checkpoint()
+    distinct = lines.groupBy("line").agg(F.first("bands").alias("bands")).checkpoint()
+    members = shared_buckets(_shared_keys(distinct)).select("item", "bucket", "n").distinct().checkpoint()
     contents = _texts(docs, text_col, sieve(members.select("item"))).withColumn("weight", F.lit(1))
     links = bucket_links(members, contents, character_set, threshold)
     roots = components(links.select(F.col("item").alias("a"), F.col("low").alias("b")))
