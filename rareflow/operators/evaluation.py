@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from rareflow.config import CONFUSION_CELLS
 from rareflow.operators import windows
+from rareflow.sources.lake import checkpoint_root
+
 
 def _pos():
     return F.col("Class") == F.lit(1)
@@ -223,6 +225,62 @@ def compare_models(scored: DataFrame, model: str = "model", score: str = "raw_sc
     return out.select(model, *[F.round(c, 4).alias(c) for c in ("auc_roc", "f1", "precision", "recall")]).orderBy(model)
 
 
+def auc_difference(scores: DataFrame, model: str = "model", score: str = "raw_score", z: float = 1.96) -> DataFrame:
+    """Per pair of models, over the transactions that both scored: both exact AUCs, their
+    difference, its standard error for paired scores (DeLong) and the interval of `z` errors.
+
+    Of several scores of a transaction the latest counts. Transactions with equal labels and
+    scores are counted as one row; how many of the other label each outscores comes from
+    running counts over the distinct scores, so no pairs of transactions are formed.
+    """
+    checkpoint_root(scores.sparkSession)
+    pair = ["model_a", "model_b"]
+    latest = scores.groupBy(model, "txn_id").agg(F.max(F.struct("scored_at", score, "Class")).alias("s"))
+
+    def side(x: str) -> DataFrame:
+        return latest.select("txn_id", F.col(model).alias(f"model_{x}"), F.col(f"s.{score}").alias(f"score_{x}"),
+                             F.col("s.Class").alias(f"label_{x}"))
+
+    groups = (side("a").join(side("b"), "txn_id").where("model_a < model_b and label_a in (0, 1)")
+              .groupBy(*pair, F.col("label_a").alias("Class"), "score_a", "score_b")
+              .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    sides = F.explode(F.array(*[F.struct(F.lit(x).alias("side"), F.col(f"score_{x}").alias("score")) for x in "ab"]))
+    counts = groups.select(*pair, "Class", "n", sides.alias("x")).groupBy(*pair, "x.side", "x.score").agg(
+        F.sum(F.when(_pos(), F.col("n")).otherwise(0)).alias("pos"), F.sum(F.when(_neg(), F.col("n")).otherwise(0)).alias("neg"))
+    cum = windows.running_totals(counts, ["score"], ["pos", "neg"], by=[*pair, "side"], names=["upto_pos", "upto_neg"])
+    # Twice the negatives that a positive outscores, and twice the positives that outscore a
+    # negative less all positives, which drop out of the difference between the models.
+    beats, beaten = 2 * F.col("upto_neg") - F.col("neg"), F.col("pos") - 2 * F.col("upto_pos")
+    rows = groups
+    for x in "ab":
+        placed = cum.where(F.col("side") == x).select(
+            *pair, F.col("score").alias(f"score_{x}"), beats.alias(f"beats_{x}"), beaten.alias(f"beaten_{x}"))
+        rows = rows.join(placed, [*pair, f"score_{x}"])
+    place = lambda x: F.when(_pos(), F.col(f"beats_{x}")).otherwise(F.col(f"beaten_{x}")).cast("double")
+    rows = rows.select(*pair, "Class", "n", place("a").alias("a"), place("b").alias("b"))
+    gap = F.col("a") - F.col("b")
+    means = rows.groupBy(*pair, "Class").agg((F.sum(F.col("n") * gap) / F.sum("n")).alias("mean"))
+    spread = rows.join(F.broadcast(means), [*pair, "Class"]).groupBy(*pair).agg(  # two rows per pair of models
+        F.sum(F.when(_pos(), F.col("n")).otherwise(0)).alias("positives"),
+        F.sum(F.when(_neg(), F.col("n")).otherwise(0)).alias("negatives"),
+        *[F.sum(F.when(_pos(), F.col("n") * F.col(x))).alias(f"wins_{x}") for x in "ab"],
+        *[F.sum(F.when(c, F.col("n") * (gap - F.col("mean")) ** 2)).alias(name)
+          for name, c in (("d", _pos()), ("e", _neg()))])
+    names = scores.select(model).distinct()  # a row per model
+    pairs = names.select(F.col(model).alias("model_a")).join(names.select(F.col(model).alias("model_b")),
+                                                             F.col("model_a") < F.col("model_b"))
+    p, n = F.col("positives").cast("double"), F.col("negatives").cast("double")
+    out = pairs.join(spread, pair, "left").select(
+        *pair, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("positives", "negatives")],
+        *[F.when((p > 0) & (n > 0), F.col(f"wins_{x}") / (2 * p * n)).alias(f"auc_{x}") for x in "ab"],
+        F.when((p > 1) & (n > 1), F.sqrt(F.col("d") / (4 * n * n * (p - 1) * p) + F.col("e") / (4 * p * p * (n - 1) * n)))
+        .alias("std_error"))
+    difference = F.col("auc_a") - F.col("auc_b")
+    return out.select(*pair, "positives", "negatives", "auc_a", "auc_b", difference.alias("difference"), "std_error",
+                      (difference - z * F.col("std_error")).alias("low"),
+                      (difference + z * F.col("std_error")).alias("high")).orderBy(*pair)
+
+
 def probability_calibration(scored: DataFrame, model: str = "model", bins: int = 10) -> DataFrame:
     """Per model and equal-width probability bin (1..bins, probability 1.0 in the last):
     rows, frauds, the mean predicted probability and the observed fraud rate. A calibrated

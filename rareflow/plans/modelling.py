@@ -16,10 +16,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rareflow.config import ModelConfig
-from rareflow.operators import models, splits
+from rareflow.config import SECONDS_PER_DAY, ModelConfig
+from rareflow.operators import evaluation, models, splits
+from rareflow.operators.quality import valid_transactions
 from rareflow.operators.silver import build_silver
 from rareflow.sources import layers
+from rareflow.sources.lake import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -113,6 +115,37 @@ def write_predictions(spark: SparkSession, trained: TrainedModels, lake: str, at
     return layers.write_gold({"predictions": out}, lake)["predictions"]
 
 
+def next_day_backtest(txns: DataFrame, cfg: ModelConfig = _DEFAULT) -> DataFrame:
+    """Both models trained on the first day's usable rows and tested on all later ones: per
+    model the row counts, AUC, and precision and recall of the fraud label (NULL if the first
+    day lacks a label). Scaling and class weights are fitted on the training rows only."""
+    spark = txns.sparkSession
+    checkpoint_root(spark)
+    usable = valid_transactions(txns)
+    first_day = F.col("Time") < SECONDS_PER_DAY
+    n = usable.agg(*[F.count_if(c).alias(name) for name, c in {
+        "train": first_day, "train_0": first_day & (F.col("Class") == 0), "train_1": first_day & (F.col("Class") == 1),
+        "test": ~first_day, "test_1": ~first_day & (F.col("Class") == 1)}.items()]).first()
+    counts = spark.createDataFrame([(name, n.train, n.test, n.test_1) for name in ("forest", "logistic")],
+                                   "model string, train_rows bigint, test_rows bigint, test_frauds bigint")
+    if not n.train_0 or not n.train_1:
+        return counts.select("*", *[F.lit(None).cast("double").alias(c) for c in ("auc_roc", "precision", "recall")])
+    train = models.feature_vectors(build_silver(usable.where(first_day)))
+    test = models.feature_vectors(build_silver(usable.where(~first_day)))
+    scaler = models.fit_scaler(train)
+    rows = models.standardize(train, scaler).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = {"forest": models.fit_forest(rows, cfg),
+                  "logistic": models.fit_logistic(rows, cfg, max_iter=1000, tol=1e-12, standardization=False)}
+    finally:
+        rows.unpersist()
+    asked = models.standardize(test, scaler)
+    forest, logistic = (models.score(m, asked).withColumn("model", F.lit(name)) for name, m in fitted.items())
+    scored = forest.unionByName(logistic).checkpoint()
+    metrics = evaluation.minority_metrics(scored).select("model", "precision", "recall")
+    return counts.join(evaluation.auc_roc(scored), "model", "left").join(metrics, "model", "left")
+
+
 _TRAINED: dict[tuple, TrainedModels] = {}
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rareflow.config import SILVER_COLUMNS
 from rareflow.functions import features as fx
-from rareflow.operators import evaluation, imbalance, kpis, merge, models, profile, quality, sketches, splits
+from rareflow.operators import drift, evaluation, imbalance, kpis, merge, models, profile, quality, sketches, splits
 from rareflow.operators.silver import build_silver
 from rareflow.plans import jobs, modelling
 from rareflow.sources import csv_lines, layers
@@ -209,6 +209,17 @@ def approx_distinct_txns(spark: SparkSession, source: str) -> DataFrame:
     return sketches.approx_distinct(read_card_txns(spark, source))
 
 
+def feature_shift(spark: SparkSession, source: str) -> DataFrame:
+    """Distance between each raw feature's distributions on the first and later days, and
+    between labels."""
+    return drift.feature_shift(read_card_txns(spark, source))
+
+
+def anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How far each usable transaction lies from the legitimate ones."""
+    return drift.anomaly_scores(read_card_txns(spark, source))
+
+
 # Data quality --------------------------------------------------------------------------
 
 def dedup_transactions(spark: SparkSession, source: str) -> DataFrame:
@@ -430,6 +441,11 @@ def trained_model_comparison(spark: SparkSession, source: str) -> DataFrame:
     return evaluation.compare_models(evaluation.distinct_scores(both))
 
 
+def next_day_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """Both models trained on the first day and tested on what follows."""
+    return modelling.next_day_backtest(read_card_txns(spark, source))
+
+
 def gold_predictions(spark: SparkSession, source: str) -> DataFrame:
     """Delivered forest scores joined to their transactions' time and amount features,
     written as the gold predictions table."""
@@ -522,6 +538,11 @@ def threshold_cost(spark: SparkSession, source: str) -> DataFrame:
     return evaluation.threshold_cost(_scores(spark, source))
 
 
+def auc_difference(spark: SparkSession, source: str) -> DataFrame:
+    """Difference of two models' AUCs with its 95% interval, per pair of models."""
+    return evaluation.auc_difference(read_model_scores(spark, source))
+
+
 def probability_calibration(spark: SparkSession, source: str) -> DataFrame:
     """Predicted probability against observed fraud rate per probability bin and model."""
     return evaluation.probability_calibration(_scores(spark, source))
