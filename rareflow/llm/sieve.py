@@ -8,6 +8,7 @@ every bit is on just saves nothing.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +21,16 @@ def sieve(hashes: DataFrame) -> Broadcast:
     slot = F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - BITS)
     words = (hashes.select(slot.alias("slot")).where("slot is not null")
              .groupBy(F.shiftright("slot", 6).alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
-             .toPandas())  # 2 ** (BITS - 6) rows at most
+             .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")))
+
+    def pack(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([column.to_numpy().tobytes()], pa.binary())
+                                              for column in batch.columns], names=["word", "bits"])
+
     bits = np.zeros(2 ** (BITS - 6), dtype=np.int64)
-    bits[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    for word, part in words.mapInArrow(pack, "word binary, bits binary").collect():  # 16 MB at most
+        bits[np.frombuffer(word, dtype=np.int64)] = np.frombuffer(part, dtype=np.int64)
     return hashes.sparkSession.sparkContext.broadcast(bits)
 
 
