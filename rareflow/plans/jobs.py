@@ -13,10 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rareflow.config import SILVER_COLUMNS
+from rareflow.config import CARD_TXN_COLUMNS, SILVER_COLUMNS
 from rareflow.operators import kpis
 from rareflow.operators.silver import build_silver
-from rareflow.sources import layers
+from rareflow.sources import csv_lines, layers
 from rareflow.sources.tables import read_card_txns
 
 log = logging.getLogger(__name__)
@@ -105,21 +105,68 @@ def export_csv_reports(spark: SparkSession, lake: str, importance: DataFrame) ->
     return reduce(DataFrame.unionByName, parts)
 
 
-def run_all(spark: SparkSession, source: str, lake: str) -> DataFrame:
-    """The whole job over a source folder: bronze, silver, gold KPIs, both models, gold
-    predictions of the forest on the test side, importances and CSV exports. One row per
-    written table with its row count."""
+def land_csv(spark: SparkSession, lines: DataFrame, lake: str) -> dict[str, str]:
+    """Write the valid lines of delivery files to bronze, typed and stamped, and the invalid
+    ones to the quarantine; returns both paths. Lines are parsed once, and stored as judged."""
+    judged = layers.layer_path(lake, "landing", "csv_lines")
+    layers.write_table(csv_lines.judge_lines(lines).where(F.col("_kind") == "data"), judged)
+    stored = spark.read.parquet(judged)
+    quarantine = layers.layer_path(lake, "quarantine", "csv_lines")
+    layers.write_table(csv_lines.quarantine_rows(stored), quarantine)
+    return {"bronze": layers.write_bronze(csv_lines.valid_rows(stored), lake, name="csv_transactions"),
+            "quarantine": quarantine}
+
+
+def _from_bronze(spark: SparkSession, bronze: DataFrame, lake: str) -> dict[str, str]:
+    """Every stage after bronze; returns the paths of the tables written. Without both labels
+    on the train side no model is trained, and its two tables are empty."""
     from rareflow.plans import modelling
-    txns = read_card_txns(spark, source)
-    bronze = bronze_stamp(spark, txns, lake)
     silver_build(spark, bronze, lake)
-    gold_paths = layers.write_gold(gold_kpis(spark, lake), lake)
+    paths = layers.write_gold(gold_kpis(spark, lake), lake)
     trained = modelling.train_models(spark, read_back_silver(spark, lake), lake)
-    predictions = modelling.write_predictions(spark, trained, lake)
-    importance = write_gold_table(spark, trained.importances(spark), lake, "feature_importance")
+    if trained.train.select("Class").distinct().count() == 2:
+        predictions = modelling.write_predictions(spark, trained, lake)
+        importance = trained.importances(spark)
+    else:
+        log.warning("no model trained: the train side lacks a label")
+        none = trained.test.select(*modelling.PREDICTION_COLUMNS).limit(0)
+        predictions = layers.write_gold({"predictions": none}, lake)["predictions"]
+        importance = spark.createDataFrame([], "feature string, importance double")
+    importance = write_gold_table(spark, importance, lake, "feature_importance")
     export_csv_reports(spark, lake, importance)
-    tables = {"bronze": layers.layer_path(lake, "bronze", "transactions"),
-              "silver": layers.layer_path(lake, "silver", "transactions"),
-              **gold_paths, "predictions": predictions,
-              "feature_importance": layers.layer_path(lake, "gold", "feature_importance")}
-    return layers.verify_layers(spark, tables)
+    return {"silver": layers.layer_path(lake, "silver", "transactions"), **paths, "predictions": predictions,
+            "feature_importance": layers.layer_path(lake, "gold", "feature_importance")}
+
+
+def run_all(spark: SparkSession, source: str, lake: str) -> DataFrame:
+    """The whole job over a source folder: bronze, silver, gold KPIs, both models, gold
+    predictions of the forest on the test side, importances and CSV exports. One row per
+    written table with its row count."""
+    bronze = bronze_stamp(spark, read_card_txns(spark, source), lake)
+    return layers.verify_layers(spark, {"bronze": layers.layer_path(lake, "bronze", "transactions"),
+                                        **_from_bronze(spark, bronze, lake)})
+
+
+# Where a KPI table reports frauds; other tables are counted by label.
+FRAUD_COUNTS = {"fraud_summary": "if(Class = 1, total_transactions, 0)", "cumulative_fraud": "hourly_frauds",
+                "top_frauds": "1"}
+
+
+def csv_to_gold(spark: SparkSession, lines: DataFrame, lake: str) -> DataFrame:
+    """The whole job from the lines of CSV delivery files. One row per written table with its
+    row count and the frauds that it holds or reports (NULL where it has none to report)."""
+    landed = land_csv(spark, lines, lake)
+    tables = {**landed, **_from_bronze(spark, spark.read.parquet(landed["bronze"]).select(*CARD_TXN_COLUMNS), lake)}
+
+    def frauds(name: str, columns: list[str]):
+        if name in ("quarantine", "feature_importance"):
+            return F.lit(None).cast("bigint")
+        count = FRAUD_COUNTS.get(name, "fraud_count" if "fraud_count" in columns else "if(Class = 1, 1, 0)")
+        return F.coalesce(F.sum(F.expr(count)), F.lit(0)).cast("bigint")
+
+    parts = []
+    for name, path in tables.items():
+        table = spark.read.parquet(path)
+        parts.append(table.agg(F.count("*").alias("row_count"), frauds(name, table.columns).alias("frauds"))
+                     .select(F.lit(name).alias("table_name"), "row_count", "frauds"))
+    return reduce(DataFrame.unionByName, parts)

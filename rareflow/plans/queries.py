@@ -112,12 +112,12 @@ def peak_risk_bucket(spark: SparkSession, source: str) -> DataFrame:
 
 
 def kpi_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Row and fraud totals of four KPI tables against the input's."""
+    """Row and fraud totals of four gold KPI tables, as written, against the input's."""
     txns = read_card_txns(spark, source)
     silver = build_silver(txns)
-    tables = {name: getattr(kpis, name)(silver)
-              for name in ("hourly_fraud", "daily_fraud", "amount_buckets", "night_vs_day")}
-    return kpis.kpi_reconciliation(txns, tables)
+    names = ("hourly_fraud", "daily_fraud", "amount_buckets", "night_vs_day")
+    paths = layers.write_gold({name: getattr(kpis, name)(silver) for name in names}, run_lake(spark, source))
+    return kpis.kpi_reconciliation(txns, {name: spark.read.parquet(path) for name, path in paths.items()})
 
 
 def hourly_rate_interval(spark: SparkSession, source: str) -> DataFrame:
@@ -258,10 +258,7 @@ def _judged(spark: SparkSession, source: str) -> DataFrame:
 def bronze_from_csv(spark: SparkSession, source: str) -> DataFrame:
     """Valid delivery lines, typed with the declared schema and stamped, written to bronze
     (invalid lines to the quarantine) and read back."""
-    lake = run_lake(spark, source)
-    judged = _judged(spark, source)
-    layers.write_table(csv_lines.quarantine_rows(judged), layers.layer_path(lake, "quarantine", "csv_lines"))
-    path = layers.write_bronze(csv_lines.valid_rows(judged), lake, name="csv_transactions")
+    path = jobs.land_csv(spark, read_csv_lines(spark, source), run_lake(spark, source))["bronze"]
     out = spark.read.parquet(path)
     log.info("bronze rows from CSV: %d", out.count())
     return out.select(*csv_lines.BRONZE_CSV_COLUMNS)
@@ -349,6 +346,11 @@ def export_csv_reports(spark: SparkSession, source: str) -> DataFrame:
     return jobs.export_csv_reports(spark, lake, trained.importances(spark))
 
 
+def csv_to_gold(spark: SparkSession, source: str) -> DataFrame:
+    """The whole job from raw CSV delivery lines, with rows and frauds per written table."""
+    return jobs.csv_to_gold(spark, read_csv_lines(spark, source), run_lake(spark, source))
+
+
 def run_all(spark: SparkSession, source: str) -> DataFrame:
     """The whole job end to end, with one row per written table."""
     return jobs.run_all(spark, source, run_lake(spark, source))
