@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from rareflow.llm import (jaccard_join, length_histogram, line_dedup, packing, passages, piece_codec,
                           quality_rules, rule_ensemble, url_filter, vector_dedup)
+from rareflow.llm.shingles import word_sequence
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -142,15 +143,28 @@ def test_passages_are_found_exactly(make_docs, odd_docs):
     longer = " ".join(invented(12, 120)).split()
     near = longer.copy()
     near[60] = "changed"
-    docs = make_docs([f"{a} {shared} {b}", f"{c}\n{shared}", b, " ".join(longer), "start " + " ".join(near), " ".join(invented(13, 300))])
+    docs = make_docs([f"{a} {shared} {b}", f"{c}\n{shared}", b, " ".join(longer), "start " + " ".join(near), " ".join(invented(13, 300)),
+                      f"begin {' '.join(edited)} {' '.join(invented(22, 20))}"])
     found = sorted((r.doc_id, r.first_id, r.begin, r.end) for r in passages.repeated_passages(docs).collect())
-    assert found == [(1, 0, len(c) + 1, len(c) + 1 + len(shared)), (2, 0, 0, len(b)), (4, 3, 6, 6 + len(" ".join(near)))]
+    assert found == [(1, 0, len(c) + 1, len(c) + 1 + len(shared)), (2, 0, 0, len(b)), (4, 3, 6, 6 + len(" ".join(near))),
+                     (6, 0, 6, 6 + len(" ".join(edited)))]
     left = {r.doc_id: r.text for r in passages.drop_repeated_passages(docs).collect()}
     assert (left[0], left[1], left[2], left[4]) == (f"{a} {shared} {b}", f"{c}\n", "", "start ")
     assert passages.drop_repeated_passages(odd_docs).count() == odd_docs.count()
     assert passages.repeated_passages(odd_docs.limit(0)).count() == 0
 
 
+def test_passages_reach_over_changed_words():
+    text = invented(16, 269)
+    changed = [f"changed{k}" if k % 45 == 44 else w for k, w in enumerate(text)]
+    added = text[:60] + invented(17, 20) + text[60:125]
+    for one, two in ((changed, text), (added, text[:125]), (text[:125], added)):
+        own, other = (word_sequence(" ".join(invented(s, 70) + part + invented(s + 1, 70))) for s, part in ((18, one), (20, two)))
+        assert passages.verified(own, other, np.sort(other), [(75, 75)], 46, 0.8) == [(70, 70 + len(one) - 4)]
+    own, other = (word_sequence(" ".join(invented(s, 70) + text[:n] + invented(s + 1, 70))) for s, n in ((18, 50), (20, 38)))
+    assert passages.verified(own, other, np.sort(other), [(75, 75)], 46, 0.8) == []
+
+
 def test_jaccard_join_equals_brute_force(make_docs, odd_docs):
     rng = np.random.default_rng(14)
     texts = []
