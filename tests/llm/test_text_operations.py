@@ -160,9 +160,20 @@ def test_passages_reach_over_changed_words():
     added = text[:60] + invented(17, 20) + text[60:125]
     for one, two in ((changed, text), (added, text[:125]), (text[:125], added)):
         own, other = (word_sequence(" ".join(invented(s, 70) + part + invented(s + 1, 70))) for s, part in ((18, one), (20, two)))
-        assert passages.verified(own, other, np.sort(other), [(75, 75)], 46, 0.8) == [(70, 70 + len(one) - 4)]
+        assert passages.verified(own, other, np.sort(other), [(75, 75)], 46, 0.8) == ([(70, 70 + len(one) - 4)], [])
     own, other = (word_sequence(" ".join(invented(s, 70) + text[:n] + invented(s + 1, 70))) for s, n in ((18, 50), (20, 38)))
-    assert passages.verified(own, other, np.sort(other), [(75, 75)], 46, 0.8) == []
+    assert passages.verified(own, other, np.sort(other), [(75, 75)], 46, 0.8) == ([], [75])
+
+
+def test_passages_quoted_in_part_before(make_docs):
+    texts, whole = [], []
+    for k in range(0, 400, 10):
+        passage = invented(1000 + k, 60)
+        parts = [passage[:45], passage[-45:], passage, passage]  # the first two have too little of it
+        whole.append((len(texts) + 3, len(texts) + 2))
+        texts += [" ".join(invented(2000 + k + n, 30) + part + invented(3000 + k + n, 30)) for n, part in enumerate(parts)]
+    found = passages.repeated_passages(make_docs(texts)).collect()
+    assert sorted((r.doc_id, r.first_id) for r in found) == whole and {r.n_words for r in found} == {60}
 
 
 def test_jaccard_join_equals_brute_force(make_docs, odd_docs):
