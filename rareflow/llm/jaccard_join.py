@@ -75,14 +75,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Null, empty and blank texts link with nothing. A text of fewer than five words is one
     shingle. Ids are taken as unique: rows that repeat an id share what it links with, and a
-    row without an id links with exact copies only. An empty table gives no rows.
+    row without an id links as its exact copies do, or with these alone if none has an id. An empty table gives no rows.
     """
     checkpoint_root(docs.sparkSession)
     runs = runs_needed(threshold)
     sketches = _sketches(docs, id_col, text_col, runs).checkpoint()
-    own = F.coalesce("id", F.xxhash64("set"))
     classes = sketches.where("set is not null").groupBy("set").agg(
-        F.min(own).alias("item"), F.count("*").alias("weight"), F.first("path").alias("path")).checkpoint()
+        F.coalesce(F.min("id"), F.xxhash64("set")).alias("item"), F.count("*").alias("weight"), F.first("path").alias("path")).checkpoint()
     contents = (docs.select(F.col(id_col).cast("bigint").alias("item"), F.col(text_col).cast("string").alias("content"))
                 .join(classes.select("item", "weight"), "item"))
     links = bucket_links(_split(classes, runs), contents, word_set, threshold)

@@ -176,17 +176,19 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     Vectors that are null, empty, zero or hold null or non-finite numbers link with nothing,
     nor do vectors of different widths with each other. Equal directions are compared once and
-    all count. Ids are taken as unique; a row without an id links with equal directions only.
-    An empty table gives no rows.
+    all count. Ids are taken as unique; a row without an id links as equal
+    directions do, or with these alone if none has an id. An empty table gives no rows.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
     units = _directions(vectors, id_col, vector_col).checkpoint()
     classes = units.where("unit is not null").groupBy("unit", "width").agg(
-        F.min(F.coalesce("id", F.xxhash64("unit"))).alias("item"), F.count("*").alias("weight")).checkpoint()
+        F.coalesce(F.min("id"), F.xxhash64("unit")).alias("item"), F.count("*").alias("weight"),
+        F.min("id").isNotNull().alias("named")).checkpoint()
+    named = classes.where("named")
     links = None
-    for width, n in classes.groupBy("width").count().collect():
-        own = classes.where(F.col("width") == width)
+    for width, n in named.groupBy("width").count().collect():
+        own = named.where(F.col("width") == width)
         share = min(1.0, 1.2 * SAMPLE_ROWS / n)
         sample = own.select("unit").sample(share, seed=7).limit(SAMPLE_ROWS).toPandas() if n > 1 else []
         if len(sample):

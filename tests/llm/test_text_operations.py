@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -196,6 +197,22 @@ def test_jaccard_join_equals_brute_force(make_docs, odd_docs):
     assert jaccard_join.similar_documents(odd_docs.limit(0)).count() == 0
 
 
+def test_copies_without_an_id_leave_classes_as_they_are(spark, make_docs):
+    texts = [" ".join(invented(40 + k // 2, 120)[k % 2:]) for k in range(24)]  # neighbours are near copies
+    docs = make_docs(texts)
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("bigint"))
+    got = {r.doc_id: r for r in jaccard_join.similar_documents(docs.union(unnamed)).collect() if r.doc_id is not None}
+    assert [(got[k].class_id, got[k].copy_of, got[k].n_links, got[k].kept) for k in range(24)] == [
+        (k - k % 2, k, 3, k % 2 == 0) for k in range(24)]
+
+    x = np.repeat(np.eye(12, 16), 3, axis=0)
+    x[1::3, 15], x[2::3, 14] = 0.1, 0.1  # three near vectors each, the last of which never has an id
+    rows = [(k if k % 3 < 2 else None, v.tolist()) for k, v in enumerate(x)] + [(None, v.tolist()) for v in x[::3]]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    got = {r.vec_id: r for r in vector_dedup.similar_vectors(vectors).collect() if r.vec_id is not None}
+    assert all((r.component_id, r.n_links, r.kept) == (k - k % 3, 2, k % 3 == 0) for k, r in got.items()) and len(got) == 24
+
+
 def test_rule_ensemble_on_held_out_labels(spark, data_dir, odd_docs):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     out = rule_ensemble.score_documents(docs, labels)
