@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rareflow.llm import (jaccard_join, length_histogram, line_dedup, packing, passages, piece_codec,
+from rareflow.llm import (byte_codec, jaccard_join, length_histogram, line_dedup, packing, passages, piece_codec,
                           quality_rules, rule_ensemble, url_filter, vector_dedup)
 from rareflow.sources.tables import read_table
 
@@ -41,13 +41,23 @@ def token_length_histogram(spark: SparkSession, source: str) -> DataFrame:
         read_table(spark, source, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
-def piece_round_trip(spark: SparkSession, source: str) -> DataFrame:
-    """Digests of every document's ids and of the text they decode to."""
-    coded = piece_codec.encode_decode(read_table(spark, source, "documents"), tokenizer_file("piece_bpe_32k.model"))
+def _digests(coded: DataFrame) -> DataFrame:
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def piece_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Digests of every document's ids and of the text they decode to."""
+    return _digests(piece_codec.encode_decode(
+        read_table(spark, source, "documents"), tokenizer_file("piece_bpe_32k.model")))
+
+
+def byte_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Digests of every document's byte-level ids and of the text they decode to."""
+    return _digests(byte_codec.encode_decode(
+        read_table(spark, source, "documents"), tokenizer_file("byte_bpe_50k.json")))
+
+
 def document_classes(spark: SparkSession, source: str) -> DataFrame:
     """Every document's class of near-duplicates and its number of links."""
     return jaccard_join.similar_documents(read_table(spark, source, "documents"))
