@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections import Counter
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -23,12 +23,12 @@ from rareflow.llm import lexicon
 from rareflow.llm.batches import map_slices
 from rareflow.sources.lake import checkpoint_root
 
-#: Frequent words compiled into the lexicon, and distinct words counted before a task hands them on.
-WORDS, COUNTED = 150_000, 300_000
+#: Frequent words compiled into the lexicon.
+WORDS = 150_000
 #: Documents encoded at once.
 ROWS = 1024
-#: Tokens above which a part is long, and the rank of a pair that isn't joined.
-LONG, NONE = 500, 1 << 30
+#: Characters above which a part is long, and the rank of a pair that isn't joined.
+LONG, NONE = 40, 1 << 30
 
 #: White space as Unicode defines it.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -71,16 +71,18 @@ class ByteCodec:
         if odd or made["normalizer"] or made["pre_tokenizer"]["type"] != "ByteLevel" or made["pre_tokenizer"]["add_prefix_space"]:
             raise ValueError(f"not a plain byte-level tokenizer: {path} {odd}")
         signs, vocab = _byte_signs(), model["vocab"]
-        self.byte_ids = [vocab[s] for s in signs]
+        self.byte_ids = np.array([vocab[s] for s in signs])
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         pairs = [tuple(p) for p in pairs]
-        self.merges = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)}
-        self.joined = [vocab[a + b] for a, b in pairs]
-        self.special = {t["content"]: t["id"] for t in added}
+        self.joined = np.array([vocab[a + b] for a, b in pairs])
+        keys = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs])
+        self.order = np.argsort(keys)
+        self.pairs = keys[self.order]
+        self.special = {t["content"]: array("I", [t["id"]]).tobytes() for t in added}
         self.specials = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         value = {s: b for b, s in enumerate(signs)}
         self.bytes = {i: bytes(map(value.__getitem__, token)) for token, i in vocab.items()}
-        self.bytes |= {i: content.encode() for content, i in self.special.items()}
+        self.bytes |= {t["id"]: t["content"].encode() for t in added}
         self.kinds = _Kinds(self.library.pre_tokenizer.pre_tokenize_str)
         self.lexicon = lexicon.Lexicon(lexicon_name) if lexicon_name else None
 
@@ -107,88 +109,85 @@ class ByteCodec:
         kinds = word if word.isascii() else word.translate(self.kinds)
         return [word[m.start():m.end()] for m in PARTS.finditer(kinds)]
 
-    def merge(self, part: str) -> bytes:
-        """Packed ids of a part: neighbours are joined in the vocabulary's order, leftmost first,
-        until none can be."""
-        ids = [self.byte_ids[b] for b in part.encode()]
-        if len(ids) > LONG:
-            ids = self._shortened(ids)
-        rank = self.merges.get
-        ranks = [rank(pair, NONE) for pair in zip(ids, ids[1:])]
-        while ranks and (first := min(ranks)) != NONE:
-            at = ranks.index(first)
-            ids[at:at + 2] = [self.joined[first]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank((ids[at - 1], ids[at]), NONE)
-            if at < len(ranks):
-                ranks[at] = rank((ids[at], ids[at + 1]), NONE)
-        return array("I", ids).tobytes()
-
-    def _shortened(self, ids: list[int]) -> list[int]:
-        """A long part with each pair joined wherever it stands, while that shortens it much.
-        Pairs with a joined token come later in the order, so the result is the same."""
-        while len(ids) > LONG:
-            count = Counter(pair for pair in zip(ids, ids[1:]) if pair in self.merges)
-            if not count:
-                break
-            pair = min(count, key=self.merges.__getitem__)
-            joined, out, n = self.joined[self.merges[pair]], [], 0
-            while n < len(ids):
-                both = ids[n] == pair[0] and n + 1 < len(ids) and ids[n + 1] == pair[1]
-                out.append(joined if both else ids[n])
-                n += 1 + both
-            ids = out
-        return ids
-
-    def _looked_up(self, words: set[str]) -> dict[str, bytes | None]:
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Where each pair stands in the vocabulary's order, or NONE."""
+        key = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == key, self.order[at], NONE)
+
+    def merge(self, parts: list[str]) -> list[bytes]:
+        """Packed ids of parts. In each, the neighbours that come first in the vocabulary's order
+        are joined wherever they stand, until none can be; all parts take a step at once."""
+        raw = [part.encode() for part in parts]
+        sizes = np.array([len(r) for r in raw], dtype=np.int64)
+        ids = self.byte_ids[np.frombuffer(b"".join(raw), dtype=np.uint8)]
+        owner = np.repeat(np.arange(len(raw)), sizes)
+        rank = np.full(len(ids), NONE)  # of each token with the next one
+        rank[:-1] = np.where(owner[1:] == owner[:-1], self._ranks(ids[:-1], ids[1:]), NONE)
+        while (rank != NONE).any():
+            best = np.minimum.reduceat(rank, np.flatnonzero(np.diff(owner, prepend=-1)))
+            at = np.flatnonzero((rank == np.repeat(best, sizes[sizes > 0])) & (rank != NONE))
+            begins = np.flatnonzero(np.diff(at, prepend=-2) != 1)  # of overlapping pairs, every other one
+            at = at[(np.arange(len(at)) - np.repeat(begins, np.diff(begins, append=len(at)))) % 2 == 0]
+            ids[at] = self.joined[rank[at]]
+            kept = np.ones(len(ids), dtype=bool)
+            kept[at + 1] = False
+            sizes -= np.bincount(owner[at], minlength=len(sizes))
+            at = at - np.arange(len(at))
+            ids, owner, rank = ids[kept], owner[kept], rank[kept]
+            for left in (at, at[at > 0] - 1):
+                right = np.minimum(left + 1, len(ids) - 1)
+                same = (owner[left] == owner[right]) & (left < right)
+                rank[left] = np.where(same, self._ranks(ids[left], ids[right]), NONE)
+        packed, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+    def encode_parts(self, parts: list[str]) -> dict[str, bytes]:
+        """Packed ids by part; long parts are merged alone, as they take many steps."""
+        short = [p for p in parts if len(p) <= LONG]
+        found = dict(zip(short, self.merge(short)))
+        return found | {p: self.merge([p])[0] for p in parts if len(p) > LONG}
+
+    def _looked_up(self, words: Iterable[str]) -> dict[str, bytes | None]:
         return dict(zip(words, self.lexicon.lookup([w.encode() for w in words]) if self.lexicon else [None] * len(words)))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts, packed as little-endian 32-bit."""
-        split = [self.words(t) for t in texts]
-        ids = self._looked_up(set(chain.from_iterable(split)))
-        ids |= {content: array("I", [i]).tobytes() for content, i in self.special.items()}
+    def encode_words(self, words: Iterable[str]) -> list[bytes]:
+        """Packed ids of distinct words: looked up, or else merged part by part."""
+        ids = self._looked_up(words)
+        ids |= {content: self.special[content] for content in self.special.keys() & ids.keys()}
         unseen = {w: self.parts(w) for w, found in ids.items() if found is None}
         parts = self._looked_up(set(chain.from_iterable(unseen.values())))
-        parts |= {part: self.merge(part) for part, found in parts.items() if found is None}
+        parts |= self.encode_parts([part for part, found in parts.items() if found is None])
         ids |= {w: b"".join(map(parts.__getitem__, of)) for w, of in unseen.items()}
+        return list(ids.values())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts, packed as little-endian 32-bit."""
+        split = [self.words(t) for t in texts]
+        words = set(chain.from_iterable(split))
+        ids = dict(zip(words, self.encode_words(words)))
         return [b"".join(map(ids.__getitem__, words)) for words in split]
 
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode(errors="replace")
 
 
-def frequent_words(docs: DataFrame, tokenizer_path: str, text_col: str = "text", most: int = WORDS) -> list[str]:
-    """The `most` words and parts of words that all texts together hold most often (ties in
-    code-point order)."""
-
-    def count(batches):
-        codec, seen = ByteCodec(tokenizer_path), Counter()
-
-        def counted():
-            parts = Counter()
-            for word, n in seen.items():
-                if word not in codec.special:
-                    for part in {word, *codec.parts(word)}:
-                        parts[part] += n
-            return pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.string()), pa.array(parts.values(), pa.int64())],
-                                              names=["word", "n"])
-
-        for batch in batches:
-            for text in batch.column(0):
-                seen.update(codec.words(text.as_py() or ""))
-                if len(seen) > COUNTED:
-                    yield counted()
-                    seen.clear()
-        yield counted()
-
-    counts = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "word string, n bigint")
-    short = counts.where(F.octet_length("word").between(1, lexicon.LONGEST))
-    top = short.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
+def frequent_words(docs: DataFrame, text_col: str = "text", most: int = WORDS) -> list[str]:
+    """The `most` words between spaces or line breaks that all texts together hold most often
+    (ties in code-point order)."""
+    text = F.translate(F.col(text_col).cast("string"), "\n", " ")
+    words = docs.select(F.explode(F.split(text, " ")).alias("word"))
+    short = words.where(F.octet_length("word").between(1, lexicon.LONGEST - 1))
+    top = short.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(most)
     return [r.word for r in top.select("word").toLocalIterator()]
 
 
+def compile_words(codec: ByteCodec, words: list[str]) -> dict[bytes, bytes]:
+    """Packed ids of words, with and without a space before them."""
+    both = [w for word in words for w in (word, " " + word)]
+    return {w.encode(): ids for w, ids in zip(both, codec.encode_words(both))}
+
+
 _codecs: dict[tuple, ByteCodec] = {}
 
 
@@ -209,8 +208,7 @@ def encode_decode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     """
     spark = docs.sparkSession
     own = ByteCodec(tokenizer_path)
-    words = frequent_words(docs, tokenizer_path, text_col)
-    name = lexicon.save(spark, {w.encode(): b"".join(map(own.merge, own.parts(w))) for w in words}, checkpoint_root(spark))
+    name = lexicon.save(spark, compile_words(own, frequent_words(docs, text_col)), checkpoint_root(spark))
 
     def make():
         c = codec(tokenizer_path, name)
