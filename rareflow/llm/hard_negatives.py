@@ -135,12 +135,115 @@ def search(anchors: Vectors, rows: Vectors, low: np.ndarray, high: np.ndarray, k
             new = (i[fits] * ranges + w, block.ids[j[fits]], score[fits])
             best = [np.concatenate(both) for both in zip(best, new)]
         order = np.lexsort((best[1], -best[2], best[0]))
-        key = best[0][order]
-        rank = np.arange(len(key)) - np.searchsorted(key, key)
-        best = [column[order[rank < k]] for column in best]
+        place = best[0][order]
+        rank = np.arange(len(place)) - np.searchsorted(place, place)
         last = order[rank == k - 1]
-        np.maximum.at(bar, (key[rank == k - 1] // ranges, key[rank == k - 1] % ranges), 0 * last - np.inf)
-        full = np.flatnonzero(np.bincount(best[0], minlength=bar.size) == k) if len(best[0]) else []
-        for key in full:
-            bar[key // ranges, key % ranges] = max(bar[key // ranges, key % ranges], best[2][best[0] == key].min())
+        bar.flat[best[0][last]] = best[2][last]
+        best = [column[order[rank < k]] for column in best]
     return [best[0] // ranges, best[0] % ranges, best[1], best[2]]
+
+
+def _passing(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.RecordBatch]]:
+    """Rows arrive sorted by part, a part's vectors before the anchors: each block of anchors with
+    the vectors of its part."""
+    part, held = None, []
+    for batch in batches:
+        key = 2 * batch["part"].to_numpy() + batch["anchor"].to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(np.diff(key)) + 1).tolist(), len(key)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            rows = batch.slice(a, b - a)
+            if part != key[a] // 2:
+                part, held = key[a] // 2, []
+            if key[a] % 2 == 0:
+                held.append(rows)
+            elif held:
+                if len(held) > 1:
+                    held = [pa.Table.from_batches(held).combine_chunks().to_batches()[0]]
+                for start in range(0, b - a, ANCHORS):
+                    yield held[0], rows.slice(start, ANCHORS)
+
+
+def best_in_ranges(anchors: DataFrame, rows: DataFrame, k: int, same: bool) -> DataFrame:
+    """For each anchor and each of its ranges, the `k` best rows with a score in that range, of the
+    anchor's label or of others: (anchor, range, rank, id, score), ranks from 1.
+
+    Both tables have (id, label, x, summary); anchors also `low` and `high`, arrays with an
+    entry per range.
+    """
+    spark = rows.sparkSession
+    parts = max(-(-rows.count() // PART), spark.sparkContext.defaultParallelism)
+    none = F.lit(None).cast("array<bigint>")
+    held = rows.select(F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"), F.lit(0).alias("anchor"),
+                       "id", "label", "x", "summary", none.alias("low"), none.alias("high"))
+    asked = anchors.select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(1).alias("anchor"),
+                           "id", "label", "x", "summary", "low", "high")
+
+    def run(batches):
+        known, vectors = None, None
+        for table, block in _passing(batches):
+            if table is not known:
+                known, vectors = table, Vectors.read(table)
+            one = Vectors.read(block)
+            low, high = _matrix(block, "low"), _matrix(block, "high")
+            a, w, ids, scores = search(one, vectors, low, high, k, same)
+            yield pa.RecordBatch.from_arrays([pa.array(one.ids[a]), pa.array(w.astype(np.int32)), pa.array(ids), pa.array(scores)],
+                                             names=["anchor", "range", "id", "score"])
+
+    found = (held.union(asked).repartitionById(parts, F.col("part")).sortWithinPartitions("part", "anchor")
+             .mapInArrow(run, "anchor bigint, range int, id bigint, score bigint"))
+    order = Window.partitionBy("anchor", "range").orderBy(F.desc("score"), "id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def _usable(vectors: DataFrame, id_col: str, label_col: str, vector_col: str, steps: int) -> DataFrame:
+    """Rows that take part, with whole numbers for components."""
+    finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform(vector_col, lambda x: F.least(F.greatest(
+        F.floor(x.cast("double") * steps), F.lit(-LARGEST)), F.lit(LARGEST)).cast("int"))
+    return vectors.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & finite).select(
+        F.col(id_col).cast("bigint").alias("id"), F.col(label_col).cast("bigint").alias("label"), whole.alias("x"))
+
+
+def mine(vectors: DataFrame, every: int = 100, positives: int = 5, negatives: int = 10, least: int = 30, most: int = 90,
+         steps: int = 256, id_col: str = "vec_id", label_col: str = "label", vector_col: str = "embedding") -> DataFrame:
+    """Hard negatives for the vectors whose id is divisible by `every`, the anchors: (anchor_id,
+    positive_id, rank, negative_id, positive_score, negative_score).
+
+    A score is the inner product with the anchor, of components in whole steps of 1 / `steps`.
+    The anchor's positives are its best `positives` vectors of the same label. For each of them
+    come the best `negatives` vectors of other labels that score `least` to `most` percent of
+    it. Equal scores go by the smaller id. Rows with a null id, label or vector, or with a null
+    or non-finite component take no part. Shorter vectors count as filled up with zeros, and
+    components beyond 2^27 steps as 2^27. Repeated rows are rows of their own, but an id is an
+    anchor once (with its smallest label and vector) and never its own partner. An anchor
+    without positives, or an empty table, gives no rows.
+    """
+    checkpoint_root(vectors.sparkSession)
+    rows = _usable(vectors, id_col, label_col, vector_col, steps)
+    width = rows.agg(F.max(F.size("x"))).first()[0] or 1
+    width = -(-width // max(SEGMENTS)) * max(SEGMENTS)
+    stored = map_slices(rows, lambda: _summaries(width), "id bigint, label bigint, x array<int>, summary array<float>",
+                        rows=BLOCK).checkpoint()
+    same = F.struct("label", "x", "summary")
+    anchors = (stored.where(F.col("id") % every == 0).groupBy("id").agg(F.min(same).alias("row")).select("id", "row.*"))
+
+    def bounds(low: Column, high: Column) -> list[Column]:
+        return [low.cast("array<bigint>").alias("low"), high.cast("array<bigint>").alias("high")]
+
+    anywhere = anchors.select("*", *bounds(F.array(F.lit(-2 ** 62)), F.array(F.lit(2 ** 62))))
+    near = best_in_ranges(anywhere, stored, positives, same=True).select(
+        "anchor", (F.col("rank") - 1).alias("range"), F.col("id").alias("positive_id"),
+        F.col("score").alias("positive_score")).checkpoint()
+    # A range per positive; those that an anchor lacks are empty, as is that of a negative score.
+    score = F.collect_list(F.struct("range", "positive_score"))
+    listed = near.groupBy(F.col("anchor").alias("id")).agg(F.sort_array(score)["positive_score"].alias("scores"))
+    slots = F.sequence(F.lit(0), F.lit(positives - 1))
+    low = F.transform(slots, lambda k: F.coalesce(F.ceil(F.get("scores", k) * F.lit(least).cast("decimal(3)") / 100), F.lit(1)))
+    high = F.transform(slots, lambda k: F.coalesce(F.floor(F.get("scores", k) * F.lit(most).cast("decimal(3)") / 100), F.lit(0)))
+    found = best_in_ranges(anchors.join(listed, "id").select("id", "label", "x", "summary", *bounds(low, high)),
+                           stored, negatives, same=False)
+    return found.join(near, ["anchor", "range"]).select(
+        F.col("anchor").alias("anchor_id"), "positive_id", F.col("rank").cast("int").alias("rank"),
+        F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))
