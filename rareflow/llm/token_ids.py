@@ -10,8 +10,9 @@ from array import array
 
 from tokenizers import Tokenizer
 
-#: Words remembered per process, and the longest that is worth remembering.
-CACHE_WORDS, CACHE_CHARS = 600_000, 40
+#: Words remembered per process (about 50 MB), the longest that is worth remembering, and words
+#: tokenized at once, as the library's results take far more room than the ids.
+CACHE_WORDS, CACHE_CHARS, GROUP = 200_000, 40, 4096
 
 
 class WordTokenizer:
@@ -24,24 +25,17 @@ class WordTokenizer:
     def encode(self, texts: list[str], end_id: int | None = None) -> list[bytes]:
         """Ids per text, without special tokens but for `end_id` after each text."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split) - self.cache.keys()
-        if len(self.cache) + len(new) > CACHE_WORDS:
-            self.cache.clear()
-            new = set().union(*split)
-        words = list(new)
-        ids = (array("I", e.ids).tobytes() for e in
-               self.tokenizer.encode_batch_fast(words, add_special_tokens=False))
-        found = dict(zip(words, ids))
+        wanted = set().union(*split)
+        found = {w: self.cache.get(w) for w in wanted}
+        new = [w for w, ids in found.items() if ids is None]
+        for start in range(0, len(new), GROUP):
+            words = new[start:start + GROUP]
+            coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            found.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, coded))
+        room = CACHE_WORDS - len(self.cache)
+        self.cache.update((w, found[w]) for w in new[:max(room, 0)] if len(w) <= CACHE_CHARS)
         end = b"" if end_id is None else array("I", [end_id]).tobytes()
-        if len(found) < CACHE_WORDS:
-            self.cache.update(found)
-            found = self.cache
-        else:
-            found = self.cache | found
-        out = [b"".join([*map(found.__getitem__, words), end]) for words in split]
-        for word in [w for w in new if len(w) > CACHE_CHARS]:
-            self.cache.pop(word, None)
-        return out
+        return [b"".join([*map(found.__getitem__, words), end]) for words in split]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
