@@ -26,7 +26,7 @@ from rareflow.sources.lake import checkpoint_root
 #: Frequent words compiled into the lexicon.
 WORDS = 150_000
 #: Documents encoded at once.
-ROWS = 1024
+ROWS = 2048
 #: Characters above which a part is long, and the rank of a pair that isn't joined.
 LONG, NONE = 40, 1 << 30
 

@@ -61,8 +61,8 @@ def _prefix_nodes(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _tries(words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Edges (node, label, child, target) of both tries, and the words' first states. An edge
-    without a child ends word `target`."""
+    """Edges (node, label, child, onward, target) of both tries, and the words' first states.
+    `onward` has the letters that may follow; an edge without a child ends word `target`."""
     both = F.array(F.struct(F.lit(0).alias("side"), F.concat("word", F.lit(END)).alias("text")),
                    F.struct(F.lit(1).alias("side"), F.concat(F.reverse("word"), F.lit(END)).alias("text")))
     sides = words.select(F.monotonically_increasing_id().alias("item"), "word", F.inline(both)).checkpoint()
@@ -80,6 +80,9 @@ def _tries(words: DataFrame) -> tuple[DataFrame, DataFrame]:
                         then["node"].alias("child"), F.when(then.isNull(), F.col("word")).alias("target"))
 
     edges = paths.select(F.inline(F.transform("way", edge))).distinct().checkpoint()
+    letters = edges.groupBy(F.col("node").alias("child")).agg(
+        F.array_join(F.collect_list(F.substring("label", 1, 1)), "").alias("onward"))
+    edges = edges.join(letters, "child", "left").checkpoint()
     middle = F.floor((F.char_length("text") - 1) / 2)
     first = F.get(F.filter("way", lambda x: x["depth"] >= middle), F.lit(0))
     starts = paths.select("word", "text", first["depth"].alias("at"), first["node"].alias("node"), F.lit(0).alias("edits"))
@@ -88,7 +91,8 @@ def _tries(words: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _steps() -> Column:
     """What a state becomes along an edge: (at, edits) for each way in which the edge's label
-    fits the word with the edits that are left."""
+    fits the word with the edits that are left. Of two near words one finds the other: the
+    longer one, by a letter left out, or that with the lower letter, by another in its place."""
     size, fresh = F.char_length("label"), F.col("edits") == 0
     tail = F.substring("label", F.lit(2), size)
 
@@ -99,12 +103,11 @@ def _steps() -> Column:
     def text(start: int, length: Column) -> Column:
         return F.substring("text", F.col("at") + 1 + start, length)
 
-    branches_off = fresh & (text(0, F.lit(1)) != F.substring("label", 1, 1))
+    here, there = text(0, F.lit(1)), F.substring("label", 1, 1)
     return F.array_compact(F.array(
         step(text(0, size) == F.col("label"), F.col("at") + size, F.col("edits")),
-        step(branches_off & (text(1, size - 1) == tail), F.col("at") + size, 1),  # another letter
-        step(branches_off & (text(0, size - 1) == tail), F.col("at") + size - 1, 1),  # one more in the other word
-        step(branches_off & (text(1, size) == F.col("label")), F.col("at") + size + 1, 1)))  # one more in this word
+        step(fresh & (here != END) & (here < there) & (text(1, size - 1) == tail), F.col("at") + size, 1),
+        step(fresh & (here != there) & (text(1, size) == F.col("label")), F.col("at") + size + 1, 1)))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -114,15 +117,18 @@ def near_words(words: DataFrame) -> DataFrame:
     edges, frontier = _tries(words)
     found = []
     while not frontier.isEmpty():
-        moved = (frontier.join(edges, "node").select("word", "text", "child", "target", F.inline(_steps()))
-                 .distinct().checkpoint())
-        ended = moved.where((F.col("edits") == 1) & F.col("child").isNull() & (F.col("at") == F.char_length("text")))
-        found.append(ended.select("word", F.col("target").alias("near")))
+        # A state without edits left goes on only where its next letter does.
+        goes_on = (F.col("edits") == 0) | F.contains("onward", F.substring("text", F.col("at") + 1, F.lit(1)))
+        ends = (F.col("edits") == 1) & (F.col("at") == F.char_length("text"))
+        moved = (frontier.join(edges, "node").select("word", "text", "child", "onward", "target", F.inline(_steps()))
+                 .where(F.when(F.col("child").isNull(), ends).otherwise(goes_on)).drop("onward").checkpoint())
+        found.append(moved.where("child is null").select("word", F.col("target").alias("near")))
         frontier = moved.where("child is not null").select("word", "text", "at", F.col("child").alias("node"), "edits")
     if not found:
         return words.select("word", F.col("word").alias("near")).limit(0)
     # Two nodes may share a hash, so the words themselves are compared at last.
-    return reduce(DataFrame.union, found).distinct().where(F.levenshtein("word", "near", 1) == 1)
+    pairs = reduce(DataFrame.union, found).where(F.levenshtein("word", "near", 1) == 1)
+    return pairs.union(pairs.select("near", "word")).distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
