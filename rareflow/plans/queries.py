@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from rareflow.config import SILVER_COLUMNS
 from rareflow.functions import features as fx
-from rareflow.operators import drift, evaluation, imbalance, kpis, merge, models, profile, quality, sketches, splits
+from rareflow.operators import drift, evaluation, history, imbalance, kpis, merge, models, profile, quality, sketches, splits
 from rareflow.operators.silver import build_silver
 from rareflow.plans import jobs, modelling
-from rareflow.sources import csv_lines, layers
+from rareflow.sources import csv_lines, layers, versions
 from rareflow.sources.lake import lake_for, run_lake
 from rareflow.sources.tables import query, read_card_txns, read_csv_lines, read_model_scores
 
@@ -288,8 +288,16 @@ def merge_csv_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """Valid delivery rows upserted into a table keyed by txn_id, the latest line winning."""
     lake = lake_for(spark, source)  # the table outlives a run
     rows = csv_lines.valid_rows(_judged(spark, source))
-    path = merge.upsert(spark, rows, layers.layer_path(lake, "silver", "txn_merged"))
-    return spark.read.parquet(path)
+    table = layers.layer_path(lake, "silver", "txn_merged")
+    merge.upsert(spark, rows, table)
+    return merge.read_merged(spark, table)
+
+
+def transaction_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every version of each delivered transaction, kept in a table that outlives a run."""
+    table = layers.layer_path(lake_for(spark, source), "silver", "txn_history")
+    version = history.add_deliveries(spark, csv_lines.valid_rows(_judged(spark, source)), table)
+    return versions.read_keyed(spark, table, version).select(*history.HISTORY_COLUMNS)
 
 
 # Layers and the whole job --------------------------------------------------------------
