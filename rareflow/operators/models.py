@@ -134,6 +134,24 @@ def coefficients(spark: SparkSession, model: LogisticRegressionModel) -> DataFra
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def alert_reasons(rows: DataFrame, model: LogisticRegressionModel, most: int = 3) -> DataFrame:
+    """Why rows were flagged: for each row with a fraud probability above 0.5, the `most` features
+    that pushed its score up most (txn_id, Class, probability, rank, feature, contribution).
+
+    A feature contributes its coefficient times its standardised value; equal contributions
+    rank in feature order. Features are ranked within the row, so nothing is shuffled.
+    """
+    weights = F.array(*[F.lit(float(c)) for c in model.coefficients.toArray()])
+    names = F.array(*[F.lit(c) for c in FEATURE_COLUMNS])
+    pushed = rows.select("txn_id", "Class", F.zip_with("features", weights, lambda x, w: x * w).alias("pushed"))
+    margin = F.aggregate("pushed", F.lit(float(model.intercept)), lambda total, x: total + x)
+    alerts = pushed.withColumn("probability", 1 / (1 + F.exp(-margin))).where("probability > 0.5")
+    order = F.slice(F.array_sort(F.transform("pushed", lambda x, k: F.struct((-x).alias("down"), k.alias("k")))), 1, most)
+    return alerts.select("txn_id", "Class", "probability", F.posexplode(order).alias("rank", "top")).select(
+        "txn_id", "Class", "probability", (F.col("rank") + 1).alias("rank"), F.get(names, F.col("top.k")).alias("feature"),
+        (-F.col("top.down")).alias("contribution"))
+
+
 def importances(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:
     """The forest's impurity importances per feature (they sum to 1), highest first."""
     values = model.featureImportances.toArray()

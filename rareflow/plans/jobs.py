@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rareflow.config import CARD_TXN_COLUMNS, SILVER_COLUMNS
 from rareflow.operators import kpis
 from rareflow.operators.silver import build_silver
-from rareflow.sources import csv_lines, layers
+from rareflow.sources import csv_lines, layers, versions
 from rareflow.sources.tables import read_card_txns
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 GOLD_KPIS = ("fraud_summary", "hourly_fraud", "daily_fraud", "amount_buckets", "night_vs_day",
              "cumulative_fraud", "top_frauds")
 
+#: The gold table that compares both trained models.
+COMPARISON = "model_comparison"
+
 # Report tables exported as CSV, with the key their rows are sorted by ("-" for descending).
 CSV_REPORTS = {
     "fraud_summary": ["Class"],
@@ -119,7 +122,7 @@ def land_csv(spark: SparkSession, lines: DataFrame, lake: str) -> dict[str, str]
 
 def _from_bronze(spark: SparkSession, bronze: DataFrame, lake: str) -> dict[str, str]:
     """Every stage after bronze; returns the paths of the tables written. Without both labels
-    on the train side no model is trained, and its two tables are empty."""
+    on the train side no model is trained, and the models' tables are empty."""
     from rareflow.plans import modelling
     silver_build(spark, bronze, lake)
     paths = layers.write_gold(gold_kpis(spark, lake), lake)
@@ -127,24 +130,38 @@ def _from_bronze(spark: SparkSession, bronze: DataFrame, lake: str) -> dict[str,
     if trained.train.select("Class").distinct().count() == 2:
         predictions = modelling.write_predictions(spark, trained, lake)
         importance = trained.importances(spark)
+        comparison = modelling.compare_trained(trained)
     else:
         log.warning("no model trained: the train side lacks a label")
         none = trained.test.select(*modelling.PREDICTION_COLUMNS).limit(0)
         predictions = layers.write_gold({"predictions": none}, lake)["predictions"]
         importance = spark.createDataFrame([], "feature string, importance double")
+        comparison = spark.createDataFrame([], "model string, auc_roc double, f1 double, precision double, recall double")
     importance = write_gold_table(spark, importance, lake, "feature_importance")
+    write_gold_table(spark, comparison, lake, COMPARISON)
     export_csv_reports(spark, lake, importance)
     return {"silver": layers.layer_path(lake, "silver", "transactions"), **paths, "predictions": predictions,
             "feature_importance": layers.layer_path(lake, "gold", "feature_importance")}
 
 
-def run_all(spark: SparkSession, source: str, lake: str) -> DataFrame:
-    """The whole job over a source folder: bronze, silver, gold KPIs, both models, gold
-    predictions of the forest on the test side, importances and CSV exports. One row per
-    written table with its row count."""
+def _publish(spark: SparkSession, tables: dict[str, str], lake: str, published: str | None) -> None:
+    """Make a finished run's tables, with the report that compares both models, the current ones."""
+    if published:
+        versions.publish(spark, published, {**tables, COMPARISON: layers.layer_path(lake, "gold", COMPARISON)})
+
+
+def run_all(spark: SparkSession, source: str, lake: str, published: str | None = None) -> DataFrame:
+    """The whole job over a source folder: bronze, silver, gold KPIs, both models and their
+    comparison, gold predictions of the forest on the test side, importances and CSV exports.
+    One row per data table with its row count.
+
+    With `published`, a folder of versions (see `rareflow.sources.versions`), the run's tables
+    become the current ones there once all are written.
+    """
     bronze = bronze_stamp(spark, read_card_txns(spark, source), lake)
-    return layers.verify_layers(spark, {"bronze": layers.layer_path(lake, "bronze", "transactions"),
-                                        **_from_bronze(spark, bronze, lake)})
+    tables = {"bronze": layers.layer_path(lake, "bronze", "transactions"), **_from_bronze(spark, bronze, lake)}
+    _publish(spark, tables, lake, published)
+    return layers.verify_layers(spark, tables)
 
 
 # Where a KPI table reports frauds; other tables are counted by label.
@@ -152,11 +169,13 @@ FRAUD_COUNTS = {"fraud_summary": "if(Class = 1, total_transactions, 0)", "cumula
                 "top_frauds": "1"}
 
 
-def csv_to_gold(spark: SparkSession, lines: DataFrame, lake: str) -> DataFrame:
-    """The whole job from the lines of CSV delivery files. One row per written table with its
-    row count and the frauds that it holds or reports (NULL where it has none to report)."""
+def csv_to_gold(spark: SparkSession, lines: DataFrame, lake: str, published: str | None = None) -> DataFrame:
+    """The whole job from the lines of CSV delivery files. One row per data table with its row
+    count and the frauds that it holds or reports (NULL where it has none to report). Tables are
+    published as by `run_all`."""
     landed = land_csv(spark, lines, lake)
     tables = {**landed, **_from_bronze(spark, spark.read.parquet(landed["bronze"]).select(*CARD_TXN_COLUMNS), lake)}
+    _publish(spark, tables, lake, published)
 
     def frauds(name: str, columns: list[str]):
         if name in ("quarantine", "feature_importance"):

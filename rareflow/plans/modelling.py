@@ -115,6 +115,15 @@ def write_predictions(spark: SparkSession, trained: TrainedModels, lake: str, at
     return layers.write_gold({"predictions": out}, lake)["predictions"]
 
 
+def compare_trained(trained: TrainedModels) -> DataFrame:
+    """Both models on the test side: AUC and frequency-weighted metrics per model. Rows are
+    scored once and stored, as several aggregates read the scores."""
+    checkpoint_root(trained.test.sparkSession)
+    both = (trained.scores("logistic").withColumn("model", F.lit("logistic"))
+            .unionByName(trained.scores("forest").withColumn("model", F.lit("forest"))))
+    return evaluation.compare_models(evaluation.distinct_scores(both).checkpoint())
+
+
 def next_day_backtest(txns: DataFrame, cfg: ModelConfig = _DEFAULT) -> DataFrame:
     """Both models trained on the first day's usable rows and tested on all later ones: per
     model the row counts, AUC, and precision and recall of the fraud label (NULL if the first
@@ -149,11 +158,15 @@ def next_day_backtest(txns: DataFrame, cfg: ModelConfig = _DEFAULT) -> DataFrame
 _TRAINED: dict[tuple, TrainedModels] = {}
 
 
+def input_state(txns: DataFrame) -> tuple[int, int]:
+    """Number and hash of a table's files with their sizes and times of change."""
+    files = F.xxhash64(*[f"_metadata.{x}" for x in ("file_path", "file_size", "file_modification_time")])
+    return tuple(txns.select(files.alias("f")).distinct().agg(F.count("*"), F.bit_xor("f")).first())
+
+
 def trained_for(spark: SparkSession, txns: DataFrame, source: str, cfg: ModelConfig = _DEFAULT) -> TrainedModels:
     """Models trained on one input folder, fitted once per session and state of its files."""
-    files = F.xxhash64(*[f"_metadata.{x}" for x in ("file_path", "file_size", "file_modification_time")])
-    state = txns.select(files.alias("f")).distinct().agg(F.count("*"), F.bit_xor("f")).first()
-    key = (spark.sparkContext.applicationId, source, *state, cfg)
+    key = (spark.sparkContext.applicationId, source, *input_state(txns), cfg)
     if key not in _TRAINED:
         _TRAINED[key] = train_models(spark, build_silver(txns), None, cfg)
     return _TRAINED[key]

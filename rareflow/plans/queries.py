@@ -13,11 +13,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rareflow.config import SILVER_COLUMNS
+from rareflow.config import SILVER_COLUMNS, ModelConfig
 from rareflow.functions import features as fx
 from rareflow.operators import drift, evaluation, history, imbalance, kpis, merge, models, profile, quality, sketches, splits
 from rareflow.operators.silver import build_silver
-from rareflow.plans import jobs, modelling
+from rareflow.plans import jobs, modelling, saved, tuning
 from rareflow.sources import csv_lines, layers, versions
 from rareflow.sources.lake import lake_for, run_lake
 from rareflow.sources.tables import query, read_card_txns, read_csv_lines, read_model_scores
@@ -356,12 +356,19 @@ def export_csv_reports(spark: SparkSession, source: str) -> DataFrame:
 
 def csv_to_gold(spark: SparkSession, source: str) -> DataFrame:
     """The whole job from raw CSV delivery lines, with rows and frauds per written table."""
-    return jobs.csv_to_gold(spark, read_csv_lines(spark, source), run_lake(spark, source))
+    return jobs.csv_to_gold(spark, read_csv_lines(spark, source), run_lake(spark, source),
+                            published=f"{lake_for(spark, source)}/csv_job")
 
 
 def run_all(spark: SparkSession, source: str) -> DataFrame:
-    """The whole job end to end, with one row per written table."""
-    return jobs.run_all(spark, source, run_lake(spark, source))
+    """The whole job end to end, with one row per written table. Its tables become the current
+    ones, which `published_table` reads."""
+    return jobs.run_all(spark, source, run_lake(spark, source), published=f"{lake_for(spark, source)}/job")
+
+
+def published_table(spark: SparkSession, source: str, name: str, version: int | None = None) -> DataFrame:
+    """A table of the latest complete run of `run_all` over a source, or of an earlier version."""
+    return spark.read.parquet(versions.read_version(spark, f"{lake_for(spark, source)}/job", version)[name])
 
 
 # Models --------------------------------------------------------------------------------
@@ -425,9 +432,36 @@ def fit_logistic(spark: SparkSession, source: str) -> DataFrame:
 def logistic_optimum(spark: SparkSession, source: str) -> DataFrame:
     """The weighted, L2-penalised logistic regression fitted to convergence."""
     _, rows = modelling.split_vectors(_silver(spark, source))
-    train = rows.where(F.col("split") == "train")
-    model = models.fit_logistic(train, max_iter=1000, tol=1e-12, standardization=False)
-    return models.coefficients(spark, model)
+    return models.coefficients(spark, tuning.fit(rows.where("split = 'train'"), "logistic", ModelConfig().lr_reg))
+
+
+def alert_reasons(spark: SparkSession, source: str) -> DataFrame:
+    """For each test-side transaction that the logistic regression flags, the three features
+    that pushed its score up most."""
+    _, rows = modelling.split_vectors(_silver(spark, source))
+    model = tuning.fit(rows.where("split = 'train'"), "logistic", ModelConfig().lr_reg)
+    return models.alert_reasons(rows.where("split = 'test'"), model)
+
+
+def tune_models(spark: SparkSession, source: str) -> DataFrame:
+    """Cross-validated AUC of each model's settings; the chosen models are fitted on the whole
+    train side and saved."""
+    txns = read_card_txns(spark, source)
+    scaler, rows = modelling.split_vectors(build_silver(txns))
+    train = rows.where("split = 'train'")
+    tuned = tuning.cross_validate(train).checkpoint()
+    if tuned.where("folds > 0").count():
+        saved.save(spark, f"{lake_for(spark, source)}/models/tuned", scaler, tuning.refit(train, tuned))
+    return tuned
+
+
+def score_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """Delivered transactions scored with the saved forest, which is trained on the history only
+    if no process has done so since the history changed."""
+    lake = lake_for(spark, source)
+    forest = saved.saved_forest(spark, read_card_txns(spark, source), lake)
+    deliveries = merge.latest_per_key(csv_lines.valid_rows(_judged(spark, source)))
+    return saved.score_deliveries(spark, forest, deliveries, lake)
 
 
 def feature_importance(spark: SparkSession, source: str) -> DataFrame:
@@ -446,9 +480,7 @@ def top_features(spark: SparkSession, source: str) -> DataFrame:
 def trained_model_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Trained logistic regression against random forest on the test side."""
     trained = modelling.trained_for(spark, read_card_txns(spark, source), source)
-    both = (trained.scores("logistic").withColumn("model", F.lit("logistic"))
-            .unionByName(trained.scores("forest").withColumn("model", F.lit("forest"))))
-    return evaluation.compare_models(evaluation.distinct_scores(both))
+    return modelling.compare_trained(trained)
 
 
 def next_day_backtest(spark: SparkSession, source: str) -> DataFrame:

@@ -1,7 +1,12 @@
 """The whole job from CSV delivery lines: counts agree between layers, and a rerun repeats them."""
 
+import pytest
+
 from rareflow.operators import kpis
+from rareflow.plans import jobs
 from rareflow.plans import queries as q
+from rareflow.sources import versions
+from rareflow.sources.lake import lake_for
 
 
 def test_csv_reaches_gold_twice_alike(spark, data_dir):
@@ -13,6 +18,36 @@ def test_csv_reaches_gold_twice_alike(spark, data_dir):
     assert {first[name][1] for name in ("fraud_summary", "amount_buckets", "night_vs_day")} == {first["bronze"][1]}
 
 
+def test_published_tables_are_those_of_the_last_complete_run(spark, data_dir, monkeypatch):
+    source = f"{data_dir}/sf0.01"
+    counts = {r.table_name: r.row_count for r in q.run_all(spark, source).collect()}
+    txns = q.table_shape(spark, source).first().n_rows
+    test_side = q.keyed_split(spark, source).where("split = 'test'").count()
+    assert (counts["bronze"], counts["silver"], counts["predictions"], counts["feature_importance"]) == (txns, txns, test_side, 33)
+    known = versions.versions(spark, f"{lake_for(spark, source)}/job")
+    first = {name: q.published_table(spark, source, name) for name in counts}
+    assert {name: table.count() for name, table in first.items()} == counts
+    compared = q.published_table(spark, source, jobs.COMPARISON).orderBy("model").collect()
+    assert [r.model for r in compared] == ["forest", "logistic"] and compared == q.trained_model_comparison(spark, source).collect()
+    exported = spark.read.option("header", True).csv(
+        first["predictions"].inputFiles()[0].split("/gold/")[0] + "/exports/hourly_fraud")
+    assert sorted(int(r.fraud_count) for r in exported.collect()) == sorted(
+        r.fraud_count for r in q.hourly_fraud(spark, source).collect())
+
+    def fails(*args):
+        raise OSError("made up for the test: the disk is full")
+
+    monkeypatch.setattr(jobs, "export_csv_reports", fails)
+    with pytest.raises(OSError):
+        q.run_all(spark, source)
+    monkeypatch.undo()
+    assert versions.versions(spark, f"{lake_for(spark, source)}/job") == known
+    assert {r.table_name: r.row_count for r in q.run_all(spark, source).collect()} == counts
+    again = q.published_table(spark, source, "predictions")
+    assert again.inputFiles() != first["predictions"].inputFiles() and first["predictions"].count() == again.count()
+    assert q.published_table(spark, source, "predictions", known[-1]).inputFiles() == first["predictions"].inputFiles()
+
+
 def test_a_damaged_kpi_table_is_noticed(spark, data_dir):
     txns = spark.read.parquet(f"{data_dir}/sf0.001/card_txns.parquet")
     whole = q.hourly_fraud(spark, f"{data_dir}/sf0.001")
