@@ -1,8 +1,9 @@
 """The whole job from CSV delivery lines: counts agree between layers, and a rerun repeats them."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from rareflow.operators import kpis
+from rareflow.operators import evaluation, kpis
 from rareflow.plans import jobs
 from rareflow.plans import queries as q
 from rareflow.sources import versions
@@ -28,7 +29,8 @@ def test_published_tables_are_those_of_the_last_complete_run(spark, data_dir, mo
     first = {name: q.published_table(spark, source, name) for name in counts}
     assert {name: table.count() for name, table in first.items()} == counts
     compared = q.published_table(spark, source, jobs.COMPARISON).orderBy("model").collect()
-    assert [r.model for r in compared] == ["forest", "logistic"] and compared == q.trained_model_comparison(spark, source).collect()
+    forest = evaluation.auc_roc(first["predictions"].withColumn("model", F.lit("forest")), score="probability").first()
+    assert [r.model for r in compared] == ["forest", "logistic"] and compared[0].auc_roc == round(forest.auc_roc, 4)
     exported = spark.read.option("header", True).csv(
         first["predictions"].inputFiles()[0].split("/gold/")[0] + "/exports/hourly_fraud")
     assert sorted(int(r.fraud_count) for r in exported.collect()) == sorted(
