@@ -12,7 +12,9 @@ off. Nodes with a single way on are left out, so levels are counted in branches,
 
 from __future__ import annotations
 
-import string
+import re
+import uuid
+from collections import Counter
 from functools import reduce
 
 import numpy as np
@@ -23,18 +25,44 @@ from pyspark.sql import functions as F
 from rareflow.llm.batches import map_slices
 from rareflow.sources.lake import checkpoint_root
 
-#: A word: letters of the Latin-1 range.
-LETTERS = "([A-Za-zÀ-ÿ]+)"
+#: A word: letters of the Latin-1 range, in lower-cased UTF-8.
+WORD = re.compile(b"(?:[a-z]+|\xc3[\x80-\xbf])+")
+#: Distinct words that a task counts before it hands them on.
+COUNTED = 200_000
 #: Ends every word in the tries.
 END = "\n"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows written to the shared checkpoint folder and read from there. Unlike a checkpoint,
+    this computes them once."""
+    path = f"{checkpoint_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def count_words(docs: DataFrame, text_col: str = "text", shortest: int = 5, least: int = 3) -> DataFrame:
     """Words of at least `shortest` letters that all texts together hold `least` times or more:
     (word, n). Only A to Z are lower-cased."""
-    lower = F.translate(F.col(text_col).cast("string"), string.ascii_uppercase, string.ascii_lowercase)
-    words = docs.select(F.explode(F.regexp_extract_all(lower, F.lit(LETTERS), F.lit(1))).alias("word"))
-    return (words.where(F.char_length("word") >= shortest).groupBy("word").agg(F.count("*").alias("n"))
+
+    def count(batches):
+        seen = Counter()
+
+        def counted():
+            words = {word.decode(): n for word, n in seen.items() if len(word) >= shortest}
+            return pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())],
+                                              names=["word", "n"])
+
+        for batch in batches:
+            for text in batch.column(0):
+                seen.update(WORD.findall((text.as_py() or "").encode().lower()))
+                if len(seen) > COUNTED:
+                    yield counted()
+                    seen.clear()
+        yield counted()
+
+    words = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "word string, n bigint")
+    return (words.where(F.char_length("word") >= shortest).groupBy("word").agg(F.sum("n").alias("n"))
             .where(F.col("n") >= least))
 
 
@@ -65,13 +93,13 @@ def _tries(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     `onward` has the letters that may follow; an edge without a child ends word `target`."""
     both = F.array(F.struct(F.lit(0).alias("side"), F.concat("word", F.lit(END)).alias("text")),
                    F.struct(F.lit(1).alias("side"), F.concat(F.reverse("word"), F.lit(END)).alias("text")))
-    sides = words.select(F.monotonically_increasing_id().alias("item"), "word", F.inline(both)).checkpoint()
+    sides = stored(words.select(F.monotonically_increasing_id().alias("item"), "word", F.inline(both)))
     nodes = map_slices(sides.select("item", "side", "text"), lambda: _prefix_nodes,
                        "item bigint, side int, depth int, node bigint, letter int", rows=4096)
     branching = nodes.groupBy("node").agg(F.min("letter").alias("a"), F.max("letter").alias("b")).where("a < b")
     ways = (nodes.join(branching.select("node"), "node").groupBy("item", "side")
             .agg(F.sort_array(F.collect_list(F.struct("depth", "node"))).alias("way")))
-    paths = sides.join(ways, ["item", "side"]).checkpoint()
+    paths = stored(sides.join(ways, ["item", "side"]))
 
     def edge(at: Column, k: Column) -> Column:
         then = F.get("way", k + 1)
@@ -79,10 +107,10 @@ def _tries(words: DataFrame) -> tuple[DataFrame, DataFrame]:
         return F.struct(at["node"].alias("node"), F.substring("text", at["depth"] + 1, size).alias("label"),
                         then["node"].alias("child"), F.when(then.isNull(), F.col("word")).alias("target"))
 
-    edges = paths.select(F.inline(F.transform("way", edge))).distinct().checkpoint()
+    edges = stored(paths.select(F.inline(F.transform("way", edge))).distinct())
     letters = edges.groupBy(F.col("node").alias("child")).agg(
         F.array_join(F.collect_list(F.substring("label", 1, 1)), "").alias("onward"))
-    edges = edges.join(letters, "child", "left").checkpoint()
+    edges = stored(edges.join(letters, "child", "left"))
     middle = F.floor((F.char_length("text") - 1) / 2)
     first = F.get(F.filter("way", lambda x: x["depth"] >= middle), F.lit(0))
     starts = paths.select("word", "text", first["depth"].alias("at"), first["node"].alias("node"), F.lit(0).alias("edits"))
@@ -113,15 +141,14 @@ def _steps() -> Column:
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs (word, near) of distinct words with exactly one letter inserted, deleted or
     replaced, both ways round. `words` has a column word without repeats or line breaks."""
-    checkpoint_root(words.sparkSession)
     edges, frontier = _tries(words)
     found = []
     while not frontier.isEmpty():
         # A state without edits left goes on only where its next letter does.
         goes_on = (F.col("edits") == 0) | F.contains("onward", F.substring("text", F.col("at") + 1, F.lit(1)))
         ends = (F.col("edits") == 1) & (F.col("at") == F.char_length("text"))
-        moved = (frontier.join(edges, "node").select("word", "text", "child", "onward", "target", F.inline(_steps()))
-                 .where(F.when(F.col("child").isNull(), ends).otherwise(goes_on)).drop("onward").checkpoint())
+        moved = stored(frontier.join(edges, "node").select("word", "text", "child", "onward", "target", F.inline(_steps()))
+                       .where(F.when(F.col("child").isNull(), ends).otherwise(goes_on)).drop("onward"))
         found.append(moved.where("child is null").select("word", F.col("target").alias("near")))
         frontier = moved.where("child is not null").select("word", "text", "at", F.col("child").alias("node"), "edits")
     if not found:
@@ -134,11 +161,11 @@ def near_words(words: DataFrame) -> DataFrame:
 def _roots(forms: DataFrame) -> DataFrame:
     """The end of each word's chain of forms: (word, root). Each round doubles the steps taken,
     and a chain has few, as counts double along it."""
-    roots = forms.select("word", F.col("form").alias("root")).checkpoint()
+    roots = stored(forms.select("word", F.col("form").alias("root")))
     while True:
         on = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        jumped = roots.join(on, "root", "left").select(
-            "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).checkpoint()
+        jumped = stored(roots.join(on, "root", "left").select(
+            "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         roots = jumped.drop("moved")
         if jumped.where("moved").isEmpty():
             return roots
@@ -153,14 +180,13 @@ def group_variants(docs: DataFrame, text_col: str = "text", shortest: int = 5, l
     word itself. A null or empty text has no words, repeated rows count again, words may be of
     any length, and a table without frequent words gives no rows. Other columns are not looked at.
     """
-    checkpoint_root(docs.sparkSession)
-    words = count_words(docs, text_col, shortest, least).checkpoint()
+    words = stored(count_words(docs, text_col, shortest, least))
     pairs = near_words(words.select("word")).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = pairs.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
     joined = words.join(best.select("word", "n_near", -F.col("best.col1"), "best.near").toDF("word", "n_near", "near_n", "near"),
                         "word", "left")
     often = F.col("near_n") >= times * F.col("n")
-    forms = joined.select("word", F.when(often, F.col("near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
-                          F.when(often, F.col("near_n")).alias("form_n")).checkpoint()
+    forms = stored(joined.select("word", F.when(often, F.col("near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
+                          F.when(often, F.col("near_n")).alias("form_n")))
     return forms.join(_roots(forms.where("form is not null")), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
