@@ -44,10 +44,10 @@ def length_histogram(docs: DataFrame, tokenizer_path: str, text_col: str = "text
         F.count("*").alias("documents"))
     # One row per length: the window never sees documents.
     upto = Window.orderBy("length")
-    beyond = Window.orderBy("length").rowsBetween(1, Window.unboundedFollowing)
     every = Window.orderBy("length").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tokens = F.col("length") * F.col("documents")
-    longer = F.coalesce(F.sum("documents").over(beyond), F.lit(0))
+    # What follows a row is the total without the running sum, which is kept from row to row.
+    longer = F.sum("documents").over(every) - F.sum("documents").over(upto)
     return histogram.select(
         "length", "documents", longer.alias("documents_longer"),
         (F.sum("documents").over(upto) / F.sum("documents").over(every)).alias("quantile"),
