@@ -45,23 +45,24 @@ def cents(amount) -> Column:
     return F.when(~F.isnan(a), F.round(a * F.lit(100.0)).cast("bigint"))
 
 
-def avg_half_up(amount, places: int = 2, condition: Column | None = None) -> Column:
+def avg_half_up(amount, places: int = 2, condition: Column | None = None, weight: Column | None = None) -> Column:
     """Aggregate: exact mean of the non-NULL amounts (two-decimal values), rounded half-up.
 
     The sum is taken in whole cents, so it does not depend on the order rows are added.
-    With `condition`, only rows where it holds take part. NULL when no amount is present;
-    NaN when a NaN amount takes part.
+    With `condition`, only rows where it holds take part. With `weight`, a row counts that
+    many times. NULL when no amount is present; NaN when a NaN amount takes part.
     """
     a = _col(amount)
     if condition is not None:
         a = F.when(condition, a)
-    total = F.sum(cents(a))
-    n = F.count(a)
+    total = F.sum(cents(a) if weight is None else cents(a) * weight)
+    n = F.count(a) if weight is None else F.sum(F.when(a.isNotNull(), weight))
     has_nan = F.count_if(F.isnan(a)) > 0
     return F.when(has_nan, F.lit(float("nan"))).otherwise(ratio_half_up(total, n * F.lit(100), places))
 
 
-def sum_half_up(amount, places: int = 2) -> Column:
-    """Aggregate: exact sum of two-decimal amounts, as a double (NULL when none)."""
+def sum_half_up(amount, places: int = 2, weight: Column | None = None) -> Column:
+    """Aggregate: exact sum of two-decimal amounts, as a double (NULL when none). With `weight`,
+    a row counts that many times."""
     a = _col(amount)
-    return ratio_half_up(F.sum(cents(a)), F.lit(100), places)
+    return ratio_half_up(F.sum(cents(a) if weight is None else cents(a) * weight), F.lit(100), places)

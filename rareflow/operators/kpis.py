@@ -28,11 +28,32 @@ def _neg():
 
 
 
-def rate_aggregates(legit: bool = True) -> list:
+def _weight(weight: str | None):
+    return None if weight is None else F.col(weight)
+
+
+def _rows(condition=None, weight: str | None = None):
+    """Aggregate: number of transactions, of those that meet a condition if one is given."""
+    if weight is None:
+        return F.count(F.lit(1)) if condition is None else F.count_if(condition)
+    counted = F.col(weight) if condition is None else F.when(condition, F.col(weight))
+    return F.coalesce(F.sum(counted), F.lit(0)).cast("bigint")
+
+
+AMOUNT_COUNT_KEYS = ("hour_of_day", "day_number", "is_night", "Class", "Amount")
+
+
+def amount_counts(silver: DataFrame, weight: str | None = None) -> DataFrame:
+    """Transactions per hour, day, label and amount, as column `txns`. Amounts are whole cents,
+    so this grows with the distinct amounts, not with the transactions."""
+    return silver.groupBy(*AMOUNT_COUNT_KEYS).agg(_rows(weight=weight).alias("txns"))
+
+
+def rate_aggregates(legit: bool = True, weight: str | None = None) -> list:
     """total_txns, fraud_count, optionally legit_count (NULL labels count in neither)."""
-    aggs = [F.count(F.lit(1)).alias("total_txns"), F.count_if(_pos()).alias("fraud_count")]
+    aggs = [_rows(weight=weight).alias("total_txns"), _rows(_pos(), weight).alias("fraud_count")]
     if legit:
-        aggs.append(F.count_if(_neg()).alias("legit_count"))
+        aggs.append(_rows(_neg(), weight).alias("legit_count"))
     return aggs
 
 
@@ -41,51 +62,57 @@ def with_rate(df: DataFrame) -> DataFrame:
     return df.withColumn("fraud_rate_pct", pct_half_up("fraud_count", "total_txns", 4))
 
 
-def rate_by(df: DataFrame, *keys, extra: Sequence = (), legit: bool = True) -> DataFrame:
+def rate_by(df: DataFrame, *keys, extra: Sequence = (), legit: bool = True, weight: str | None = None) -> DataFrame:
     """The conditional aggregation the KPIs share: per key group, total_txns, fraud_count,
     legit_count and fraud_rate_pct, plus any `extra` aggregates."""
-    out = df.groupBy(*keys).agg(*rate_aggregates(legit), *extra)
+    out = df.groupBy(*keys).agg(*rate_aggregates(legit, weight), *extra)
     return with_rate(out)
 
 
-def fraud_summary(silver: DataFrame) -> DataFrame:
+def counted_tables(counts: DataFrame) -> dict[str, DataFrame]:
+    """The KPI tables that `amount_counts` suffices for."""
+    return {f.__name__: f(counts, "txns") for f in (
+        fraud_summary, hourly_fraud, daily_fraud, amount_buckets, night_vs_day, cumulative_fraud)}
+
+
+def fraud_summary(silver: DataFrame, weight: str | None = None) -> DataFrame:
     """Per label: rows, share of all rows (4 dp) and amount mean, min, max and sum (2 dp)."""
     a = F.col("Amount")
     out = silver.groupBy("Class").agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        avg_half_up(a).alias("avg_amount"),
+        _rows(weight=weight).alias("total_transactions"),
+        avg_half_up(a, weight=_weight(weight)).alias("avg_amount"),
         F.round(F.min(a), 2).alias("min_amount"),
         F.round(F.max(a), 2).alias("max_amount"),
-        sum_half_up(a).alias("total_amount"),
+        sum_half_up(a, weight=_weight(weight)).alias("total_amount"),
     )
     out = windows.share_of_total(out, "total_transactions", "pct_of_total", 4)
     return out.select("Class", "total_transactions", "pct_of_total", "avg_amount", "min_amount",
                       "max_amount", "total_amount").orderBy(F.asc_nulls_first("Class"))
 
 
-def hourly_fraud(silver: DataFrame) -> DataFrame:
+def hourly_fraud(silver: DataFrame, weight: str | None = None) -> DataFrame:
     """Per hour of day: counts, rate, and the rank of the hour by fraud count (ties share a
     rank and leave gaps)."""
-    out = rate_by(silver, "hour_of_day")
+    out = rate_by(silver, "hour_of_day", weight=weight)
     out = windows.rank_by(out, "fraud_count", "fraud_rank")
     return out.select("hour_of_day", "total_txns", "fraud_count", "legit_count", "fraud_rate_pct",
                       "fraud_rank").orderBy(F.asc_nulls_first("hour_of_day"))
 
 
-def _daily(df: DataFrame, day) -> DataFrame:
+def _daily(df: DataFrame, day, weight: str | None = None) -> DataFrame:
     out = df.groupBy(day.alias("day_number")).agg(
-        *rate_aggregates(legit=False),
-        avg_half_up("Amount", condition=_pos()).alias("avg_fraud_amount"),
-        avg_half_up("Amount", condition=_neg()).alias("avg_legit_amount"),
+        *rate_aggregates(legit=False, weight=weight),
+        avg_half_up("Amount", condition=_pos(), weight=_weight(weight)).alias("avg_fraud_amount"),
+        avg_half_up("Amount", condition=_neg(), weight=_weight(weight)).alias("avg_legit_amount"),
     )
     return with_rate(out).select("day_number", "total_txns", "fraud_count", "fraud_rate_pct",
                                  "avg_fraud_amount", "avg_legit_amount").orderBy(F.asc_nulls_first("day_number"))
 
 
-def daily_fraud(silver: DataFrame) -> DataFrame:
+def daily_fraud(silver: DataFrame, weight: str | None = None) -> DataFrame:
     """Per day (1, or 2 for every later second and NULL Time): rate and the mean amount of
     frauds and of legitimate rows (NULL when a day has none)."""
-    return _daily(silver, F.col("day_number"))
+    return _daily(silver, F.col("day_number"), weight)
 
 
 def daily_fraud_uncapped(silver: DataFrame) -> DataFrame:
@@ -93,25 +120,25 @@ def daily_fraud_uncapped(silver: DataFrame) -> DataFrame:
     return _daily(silver, fx.day_number("Time", capped=False))
 
 
-def amount_buckets(silver: DataFrame) -> DataFrame:
+def amount_buckets(silver: DataFrame, weight: str | None = None) -> DataFrame:
     """Per amount band: rate and mean amount over all labels."""
     out = silver.groupBy(fx.amount_bucket("Amount").alias("amount_bucket")).agg(
-        *rate_aggregates(legit=False), avg_half_up("Amount").alias("avg_amount"))
+        *rate_aggregates(legit=False, weight=weight), avg_half_up("Amount", weight=_weight(weight)).alias("avg_amount"))
     return with_rate(out).select("amount_bucket", "total_txns", "fraud_count", "fraud_rate_pct",
                                  "avg_amount").orderBy("amount_bucket")
 
 
-def night_vs_day(silver: DataFrame) -> DataFrame:
+def night_vs_day(silver: DataFrame, weight: str | None = None) -> DataFrame:
     """Night (hours 0-5) against day: rate and mean amount, night first."""
     out = silver.groupBy(fx.time_of_day("is_night").alias("time_of_day")).agg(
-        *rate_aggregates(legit=False), avg_half_up("Amount").alias("avg_amount"))
+        *rate_aggregates(legit=False, weight=weight), avg_half_up("Amount", weight=_weight(weight)).alias("avg_amount"))
     return with_rate(out).select("time_of_day", "total_txns", "fraud_count", "fraud_rate_pct",
                                  "avg_amount").orderBy(F.desc("time_of_day"))
 
 
-def cumulative_fraud(silver: DataFrame) -> DataFrame:
+def cumulative_fraud(silver: DataFrame, weight: str | None = None) -> DataFrame:
     """Running fraud count over hour of day (days folded together), NULL hour first."""
-    out = silver.groupBy("hour_of_day").agg(F.count_if(_pos()).alias("hourly_frauds"))
+    out = silver.groupBy("hour_of_day").agg(_rows(_pos(), weight).alias("hourly_frauds"))
     out = windows.running_total(out, "hourly_frauds", [F.asc_nulls_first("hour_of_day")], "cumulative_frauds")
     return out.select("hour_of_day", "hourly_frauds", "cumulative_frauds").orderBy(F.asc_nulls_first("hour_of_day"))
 

@@ -62,18 +62,12 @@ def read_back_silver(spark: SparkSession, lake: str, label: int | None = None) -
 
 
 def gold_kpis(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
-    """The seven gold KPI tables, computed from the silver layer. top_frauds reads only the
-    label-1 silver folder."""
-    silver = read_back_silver(spark, lake)
-    return {
-        "fraud_summary": kpis.fraud_summary(silver),
-        "hourly_fraud": kpis.hourly_fraud(silver),
-        "daily_fraud": kpis.daily_fraud(silver),
-        "amount_buckets": kpis.amount_buckets(silver),
-        "night_vs_day": kpis.night_vs_day(silver),
-        "cumulative_fraud": kpis.cumulative_fraud(silver),
-        "top_frauds": kpis.top_frauds(read_back_silver(spark, lake, label=1)),
-    }
+    """The seven gold KPI tables, computed from the silver layer. Silver is scanned once, for
+    counts that are stored beside it; top_frauds reads only the label-1 silver folder."""
+    counts = layers.layer_path(lake, "silver", "amount_counts")
+    layers.write_table(kpis.amount_counts(read_back_silver(spark, lake)), counts)
+    return {**kpis.counted_tables(spark.read.parquet(counts)),
+            "top_frauds": kpis.top_frauds(read_back_silver(spark, lake, label=1))}
 
 
 def write_gold_table(spark: SparkSession, df: DataFrame, lake: str, name: str) -> DataFrame:
@@ -99,8 +93,8 @@ def layer_row_counts(spark: SparkSession, txns: DataFrame, lake: str) -> DataFra
 def export_csv_reports(spark: SparkSession, lake: str, importance: DataFrame) -> DataFrame:
     """Export five gold KPI tables and the forest's importances as CSV with a header;
     one row per file with its row count, read back from the CSV."""
-    silver = read_back_silver(spark, lake)
-    tables = {name: (getattr(kpis, name)(silver), keys) for name, keys in CSV_REPORTS.items()}
+    gold = kpis.counted_tables(kpis.amount_counts(read_back_silver(spark, lake)))
+    tables = {name: (gold[name], keys) for name, keys in CSV_REPORTS.items()}
     tables["feature_importance"] = (importance, ["-importance", "feature"])
     paths = layers.export_csv(tables, lake)
     parts = [spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("row_count"))

@@ -17,7 +17,7 @@ from rareflow.config import SILVER_COLUMNS, ModelConfig
 from rareflow.functions import features as fx
 from rareflow.operators import drift, evaluation, history, imbalance, kpis, merge, models, profile, quality, sketches, splits
 from rareflow.operators.silver import build_silver
-from rareflow.plans import jobs, modelling, saved, tuning
+from rareflow.plans import gold_refresh, jobs, modelling, saved, tuning
 from rareflow.sources import csv_lines, layers, versions
 from rareflow.sources.lake import lake_for, run_lake
 from rareflow.sources.tables import query, read_card_txns, read_csv_lines, read_model_scores
@@ -300,6 +300,14 @@ def transaction_history(spark: SparkSession, source: str) -> DataFrame:
     return versions.read_keyed(spark, table, version).select(*history.HISTORY_COLUMNS)
 
 
+def gold_versions(spark: SparkSession, source: str) -> DataFrame:
+    """Fraud rates by hour, day, amount band and period as they stood after each delivery file,
+    from KPI tables that are refreshed and published file by file and outlive a run."""
+    root = layers.layer_path(lake_for(spark, source), "gold_versions")
+    gold_refresh.refresh_all(spark, read_csv_lines(spark, source), root)
+    return gold_refresh.rates_by_version(spark, root)
+
+
 # Layers and the whole job --------------------------------------------------------------
 
 def bronze_stamp(spark: SparkSession, source: str) -> DataFrame:
