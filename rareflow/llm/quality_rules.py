@@ -1,7 +1,6 @@
 """Quality rules over document texts as a short-circuit cascade of Spark expressions.
 
-Text statistics are computed in one projection. Documents that the base limits leave over
-pass through a cascade of further rules; a bounded sample tells what each rule costs and how
+Documents pass through a cascade of rules. A bounded sample tells what each rule costs and how
 much it rejects, and the rules run in the order of rejection per cost, each one only on what
 the rules before it have left. The order changes the running time, never the verdict.
 """
@@ -20,6 +19,8 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 #: Documents that the order of the rules is estimated on.
 SAMPLE_ROWS = 2_000
+#: How often a rule is applied to a document to time it, on SAMPLE_ROWS / REPEATS documents.
+REPEATS = 20
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -52,24 +53,25 @@ def _repeat_words(words: Column) -> Column:
                       F.lit(0).cast("bigint"))
 
 
-def statistics(text: Column) -> Column:
-    """Struct of n_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words."""
+def _measured(t: Column, words: Column, *more: Column) -> Column:
+    """Struct of n_words, word_chars, n_symbols, n_lines and n_dup_lines, and of `more`."""
+    lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(WORD))
+    counts = let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct")))
+    return let(counts, lambda c: F.struct(
+        F.size(words).cast("bigint").alias("n_words"), F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
+        (F.length(t) - F.length(F.regexp_replace(t, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
+        c["n"].cast("bigint").alias("n_lines"), (c["n"] - c["distinct"]).cast("bigint").alias("n_dup_lines"), *more))
+
 
-    def of(t: Column) -> Column:
-        lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(WORD))
-        line_counts = let(lines, lambda x: F.struct(
-            F.size(x).cast("bigint").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("dup")))
-        words = F.filter(F.split(t, BLANK + "+"), lambda w: w != "")
-        word_counts = let(words, lambda w: F.struct(
-            F.size(w).cast("bigint").alias("n"), F.length(F.array_join(w, "")).cast("bigint").alias("chars"),
-            _repeat_words(w).alias("repeat")))
-        symbols = (F.length(t) - F.length(F.regexp_replace(t, SYMBOLS, ""))).cast("bigint")
-        return let(F.struct(line_counts.alias("l"), word_counts.alias("w")), lambda s: F.struct(
-            s["w"]["n"].alias("n_words"), s["w"]["chars"].alias("word_chars"), symbols.alias("n_symbols"),
-            s["l"]["n"].alias("n_lines"), s["l"]["dup"].alias("n_dup_lines"),
-            s["w"]["repeat"].alias("n_repeat_words")))
+def _with_words(text: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """use(text, words), null being the empty text."""
+    return let(F.coalesce(text.cast("string"), F.lit("")), lambda t: let(
+        F.filter(F.split(t, BLANK + "+"), lambda w: w != ""), lambda words: use(t, words)))
 
-    return let(F.coalesce(text.cast("string"), F.lit("")), of)
+
+def statistics(text: Column) -> Column:
+    """Struct of n_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words."""
+    return _with_words(text, lambda t, words: _measured(t, words, _repeat_words(words).alias("n_repeat_words")))
 
 
 def base_failed(s: Column) -> Column:
@@ -88,17 +90,36 @@ RULES: dict[str, Callable[[Column, Column], Column]] = {
 }
 
 
-def rule_order(docs: DataFrame, text_col: str = "text", rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejected documents per second on up to `rows` documents, best first."""
-    sample = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("t")).limit(rows).select(
-        "t", statistics(F.col("t")).alias("s")).where(~base_failed(F.col("s"))).persist()
-    sample.count()
-    worth = {}
-    for name, rule in RULES.items():
+#: The base limits as rules. Repeated words are counted only for texts that get as far as that rule.
+BASE_RULES: dict[str, Callable[[Column, Column], Column]] = {
+    "too_short": lambda t, s: s["n_words"] < 20,
+    "repeated_passages": lambda t, s: 100 * _repeat_words(s["words"]) > 30 * s["n_words"],
+}
+
+
+def rule_order(docs: DataFrame, rules: dict[str, Callable[[Column, Column], Column]], text_col: str = "text",
+               rows: int = SAMPLE_ROWS) -> list[str]:
+    """Names of the rules by rejected documents per second on up to `rows` documents, best first.
+
+    Only as many partitions are read as hold these rows. A rule is timed by applying it REPEATS
+    times to each document, less the time of a rule that does nothing.
+    """
+    text = F.col(text_col)
+
+    def applied(rule: Callable[[Column, Column], Column], times: int, among: int) -> tuple[int, float]:
+        tried = _with_words(text, lambda t, words: let(_measured(t, words, words.alias("words")), lambda s: F.size(
+            F.filter(F.sequence(F.lit(1), F.lit(times)), lambda i: rule(t, s)))))
         begun = time.monotonic()
-        rejected = sample.where(rule(F.col("t"), F.col("s"))).count()
-        worth[name] = (rejected + 0.01) / (time.monotonic() - begun)
-    sample.unpersist()
+        found = docs.select((tried > 0).alias("rejected")).limit(among).collect()
+        return sum(r.rejected for r in found), time.monotonic() - begun
+
+    nothing = lambda t, s: s["n_words"] < 0
+    applied(nothing, 1, 1)  # starts what the first job has to start
+    idle = applied(nothing, REPEATS, rows // REPEATS)[1]
+    worth = {}
+    for name, rule in rules.items():
+        cost = max(applied(rule, REPEATS, rows // REPEATS)[1] - idle, 0.001)
+        worth[name] = (applied(rule, 1, rows)[0] + 0.01) / cost
     return sorted(worth, key=worth.get, reverse=True)
 
 
@@ -106,7 +127,7 @@ def rejected(text: Column, stats: Column, order: list[str]) -> Column:
     """Whether any rule rejects; a rule runs only where those before it have not."""
     verdict = F.lit(False)
     for name in reversed(order):
-        verdict = F.when(RULES[name](text, stats), True).otherwise(verdict)
+        verdict = F.when({**RULES, **BASE_RULES}[name](text, stats), True).otherwise(verdict)
     return verdict
 
 
@@ -116,7 +137,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     Null and blank texts have no words and fail the base limits. Repeated rows and ids are
     judged one by one; other columns are not looked at. An empty table gives no rows.
     """
-    order = rule_order(docs, text_col)
+    order = rule_order(docs, RULES, text_col)
     text = F.coalesce(F.col("_text"), F.lit(""))
     stats = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text")).select(
         id_col, "_text", statistics(F.col("_text")).alias("_s"))
@@ -128,8 +149,11 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The input rows that pass, all columns unchanged."""
-    order = rule_order(docs, text_col)
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    return docs.where(~let(statistics(text), lambda s: F.when(base_failed(s), True).otherwise(
-        rejected(text, s, order))))
+    """The input rows that pass, all columns unchanged.
+
+    The base limits are rules of the cascade here. Null and blank texts go, repeated rows are
+    judged one by one, and an empty table gives no rows.
+    """
+    order = rule_order(docs, RULES | BASE_RULES, text_col)
+    return docs.where(~_with_words(F.col(text_col), lambda t, words: let(
+        _measured(t, words, words.alias("words")), lambda s: rejected(t, s, order))))

@@ -102,6 +102,31 @@ def test_quality_statistics(odd_docs, make_docs):
     assert [r.doc_id for r in quality_rules.keep_good(make_docs(texts)).collect()] == [1, 2]
 
 
+def test_quality_verdicts_by_definition(make_docs, odd_docs):
+    plain = " ".join(invented(4, 60))
+    texts = [plain, "a " * 5 + plain, " ".join("x" * 16 + w for w in invented(5, 40)), plain + " #" * 5, plain + " #" * 8,
+             "\n".join([*invented(6, 20), *["same"] * 22]), "\n".join([*invented(6, 30), *["same"] * 20]),
+             " ".join(str(k * 7919) for k in range(50)), plain + "\ufffd", " ".join(invented(7, 150)) + "\ufffd",
+             (plain + " ") * 2, "too short", "", None, plain]
+
+    def good(text):
+        words, lines = WORD.findall(text or ""), [x for x in (text or "").split("\n") if WORD.search(x)]
+        n, chars = len(words), sum(map(len, words))
+        windows = Counter(tuple(words[k:k + 8]) for k in range(n - 7))
+        again = {j for k in range(n - 7) if windows[tuple(words[k:k + 8])] > 1 for j in range(k, k + 8)}
+        return not (n < 20 or 100 * len(again) > 30 * n or chars < 2 * n or chars > 15 * n
+                    or 10 * len(re.findall(r"[#*$%&|<>]", text)) > n or 2 * (len(lines) - len(set(lines))) > len(lines)
+                    or 2 * sum(c.isalpha() for c in text) < chars or 100 * text.count("\ufffd") > n)
+
+    docs = make_docs(texts)
+    expected = [r.doc_id for r in docs.orderBy("doc_id").collect() if good(r.text)]
+    assert 3 < len(expected) < len(texts) - 6
+    assert sorted(r.doc_id for r in quality_rules.judge(docs).where("kept").collect()) == expected
+    assert sorted(r.doc_id for r in quality_rules.keep_good(docs).collect()) == expected
+    assert quality_rules.keep_good(odd_docs).columns == odd_docs.columns
+    assert quality_rules.keep_good(odd_docs.limit(0)).count() == 0
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(300, 16))
