@@ -202,6 +202,19 @@ def test_passages_quoted_in_part_before(make_docs):
     assert sorted((r.doc_id, r.first_id) for r in found) == whole and {r.n_words for r in found} == {60}
 
 
+def test_similar_passages_quoted_in_part_before(make_docs):
+    texts, whole = [], []
+    for k in range(0, 400, 10):
+        passage = invented(4000 + k, 64)
+        changed = passage.copy()
+        changed[32] = "changed"  # no exact run of fifty words is left
+        parts = [passage[:32], passage[33:], passage, changed]  # the first two have too little of it
+        whole.append((len(texts) + 3, len(texts) + 2))
+        texts += [" ".join(invented(5000 + k + n, 30) + part + invented(6000 + k + n, 30)) for n, part in enumerate(parts)]
+    found = passages.repeated_passages(make_docs(texts)).collect()
+    assert sorted((r.doc_id, r.first_id) for r in found) == whole and {r.n_words for r in found} == {64}
+
+
 def test_jaccard_join_equals_brute_force(make_docs, odd_docs):
     rng = np.random.default_rng(14)
     texts = []
