@@ -43,10 +43,10 @@ def _rows(condition=None, weight: str | None = None):
 AMOUNT_COUNT_KEYS = ("hour_of_day", "day_number", "is_night", "Class", "Amount")
 
 
-def amount_counts(silver: DataFrame, weight: str | None = None) -> DataFrame:
+def amount_counts(silver: DataFrame, weight: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Transactions per hour, day, label and amount, as column `txns`. Amounts are whole cents,
     so this grows with the distinct amounts, not with the transactions."""
-    return silver.groupBy(*AMOUNT_COUNT_KEYS).agg(_rows(weight=weight).alias("txns"))
+    return silver.groupBy(*by, *AMOUNT_COUNT_KEYS).agg(_rows(weight=weight).alias("txns"))
 
 
 def rate_aggregates(legit: bool = True, weight: str | None = None) -> list:
@@ -69,50 +69,50 @@ def rate_by(df: DataFrame, *keys, extra: Sequence = (), legit: bool = True, weig
     return with_rate(out)
 
 
-def counted_tables(counts: DataFrame) -> dict[str, DataFrame]:
-    """The KPI tables that `amount_counts` suffices for."""
-    return {f.__name__: f(counts, "txns") for f in (
+def counted_tables(counts: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The KPI tables that `amount_counts` suffices for, one of each per value of the `by` columns."""
+    return {f.__name__: f(counts, "txns", by) for f in (
         fraud_summary, hourly_fraud, daily_fraud, amount_buckets, night_vs_day, cumulative_fraud)}
 
 
-def fraud_summary(silver: DataFrame, weight: str | None = None) -> DataFrame:
+def fraud_summary(silver: DataFrame, weight: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Per label: rows, share of all rows (4 dp) and amount mean, min, max and sum (2 dp)."""
     a = F.col("Amount")
-    out = silver.groupBy("Class").agg(
+    out = silver.groupBy(*by, "Class").agg(
         _rows(weight=weight).alias("total_transactions"),
         avg_half_up(a, weight=_weight(weight)).alias("avg_amount"),
         F.round(F.min(a), 2).alias("min_amount"),
         F.round(F.max(a), 2).alias("max_amount"),
         sum_half_up(a, weight=_weight(weight)).alias("total_amount"),
     )
-    out = windows.share_of_total(out, "total_transactions", "pct_of_total", 4)
-    return out.select("Class", "total_transactions", "pct_of_total", "avg_amount", "min_amount",
-                      "max_amount", "total_amount").orderBy(F.asc_nulls_first("Class"))
+    out = windows.share_of_total(out, "total_transactions", "pct_of_total", 4, by)
+    return out.select(*by, "Class", "total_transactions", "pct_of_total", "avg_amount", "min_amount",
+                      "max_amount", "total_amount").orderBy(*by, F.asc_nulls_first("Class"))
 
 
-def hourly_fraud(silver: DataFrame, weight: str | None = None) -> DataFrame:
+def hourly_fraud(silver: DataFrame, weight: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Per hour of day: counts, rate, and the rank of the hour by fraud count (ties share a
     rank and leave gaps)."""
-    out = rate_by(silver, "hour_of_day", weight=weight)
-    out = windows.rank_by(out, "fraud_count", "fraud_rank")
-    return out.select("hour_of_day", "total_txns", "fraud_count", "legit_count", "fraud_rate_pct",
-                      "fraud_rank").orderBy(F.asc_nulls_first("hour_of_day"))
+    out = rate_by(silver, *by, "hour_of_day", weight=weight)
+    out = windows.rank_by(out, "fraud_count", "fraud_rank", by)
+    return out.select(*by, "hour_of_day", "total_txns", "fraud_count", "legit_count", "fraud_rate_pct",
+                      "fraud_rank").orderBy(*by, F.asc_nulls_first("hour_of_day"))
 
 
-def _daily(df: DataFrame, day, weight: str | None = None) -> DataFrame:
-    out = df.groupBy(day.alias("day_number")).agg(
+def _daily(df: DataFrame, day, weight: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    out = df.groupBy(*by, day.alias("day_number")).agg(
         *rate_aggregates(legit=False, weight=weight),
         avg_half_up("Amount", condition=_pos(), weight=_weight(weight)).alias("avg_fraud_amount"),
         avg_half_up("Amount", condition=_neg(), weight=_weight(weight)).alias("avg_legit_amount"),
     )
-    return with_rate(out).select("day_number", "total_txns", "fraud_count", "fraud_rate_pct",
-                                 "avg_fraud_amount", "avg_legit_amount").orderBy(F.asc_nulls_first("day_number"))
+    return with_rate(out).select(*by, "day_number", "total_txns", "fraud_count", "fraud_rate_pct",
+                                 "avg_fraud_amount", "avg_legit_amount").orderBy(*by, F.asc_nulls_first("day_number"))
 
 
-def daily_fraud(silver: DataFrame, weight: str | None = None) -> DataFrame:
+def daily_fraud(silver: DataFrame, weight: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Per day (1, or 2 for every later second and NULL Time): rate and the mean amount of
     frauds and of legitimate rows (NULL when a day has none)."""
-    return _daily(silver, F.col("day_number"), weight)
+    return _daily(silver, F.col("day_number"), weight, by)
 
 
 def daily_fraud_uncapped(silver: DataFrame) -> DataFrame:
@@ -120,27 +120,27 @@ def daily_fraud_uncapped(silver: DataFrame) -> DataFrame:
     return _daily(silver, fx.day_number("Time", capped=False))
 
 
-def amount_buckets(silver: DataFrame, weight: str | None = None) -> DataFrame:
+def amount_buckets(silver: DataFrame, weight: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Per amount band: rate and mean amount over all labels."""
-    out = silver.groupBy(fx.amount_bucket("Amount").alias("amount_bucket")).agg(
+    out = silver.groupBy(*by, fx.amount_bucket("Amount").alias("amount_bucket")).agg(
         *rate_aggregates(legit=False, weight=weight), avg_half_up("Amount", weight=_weight(weight)).alias("avg_amount"))
-    return with_rate(out).select("amount_bucket", "total_txns", "fraud_count", "fraud_rate_pct",
-                                 "avg_amount").orderBy("amount_bucket")
+    return with_rate(out).select(*by, "amount_bucket", "total_txns", "fraud_count", "fraud_rate_pct",
+                                 "avg_amount").orderBy(*by, "amount_bucket")
 
 
-def night_vs_day(silver: DataFrame, weight: str | None = None) -> DataFrame:
+def night_vs_day(silver: DataFrame, weight: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Night (hours 0-5) against day: rate and mean amount, night first."""
-    out = silver.groupBy(fx.time_of_day("is_night").alias("time_of_day")).agg(
+    out = silver.groupBy(*by, fx.time_of_day("is_night").alias("time_of_day")).agg(
         *rate_aggregates(legit=False, weight=weight), avg_half_up("Amount", weight=_weight(weight)).alias("avg_amount"))
-    return with_rate(out).select("time_of_day", "total_txns", "fraud_count", "fraud_rate_pct",
-                                 "avg_amount").orderBy(F.desc("time_of_day"))
+    return with_rate(out).select(*by, "time_of_day", "total_txns", "fraud_count", "fraud_rate_pct",
+                                 "avg_amount").orderBy(*by, F.desc("time_of_day"))
 
 
-def cumulative_fraud(silver: DataFrame, weight: str | None = None) -> DataFrame:
+def cumulative_fraud(silver: DataFrame, weight: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Running fraud count over hour of day (days folded together), NULL hour first."""
-    out = silver.groupBy("hour_of_day").agg(_rows(_pos(), weight).alias("hourly_frauds"))
-    out = windows.running_total(out, "hourly_frauds", [F.asc_nulls_first("hour_of_day")], "cumulative_frauds")
-    return out.select("hour_of_day", "hourly_frauds", "cumulative_frauds").orderBy(F.asc_nulls_first("hour_of_day"))
+    out = silver.groupBy(*by, "hour_of_day").agg(_rows(_pos(), weight).alias("hourly_frauds"))
+    out = windows.running_total(out, "hourly_frauds", [F.asc_nulls_first("hour_of_day")], "cumulative_frauds", by)
+    return out.select(*by, "hour_of_day", "hourly_frauds", "cumulative_frauds").orderBy(*by, F.asc_nulls_first("hour_of_day"))
 
 
 def chronological_cumulative_fraud(df: DataFrame) -> DataFrame:
@@ -156,11 +156,11 @@ TOP_FRAUD_COLUMNS = ("txn_id", "Time", "hour_of_day", "Amount", "amount_log", "i
                      "V1", "V2", "V3", "V4", "V5")
 
 
-def top_frauds(silver: DataFrame, k: int = 10) -> DataFrame:
+def top_frauds(silver: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """Fraud rows ranked by amount, highest first, keeping ranks up to k (ties can give more
     than k rows; NULL amounts rank after all amounts). No output order."""
-    frauds = silver.where(_pos()).select(*TOP_FRAUD_COLUMNS)
-    return windows.top_k_with_ties(frauds, F.desc_nulls_last("Amount"), k, "amount_rank")
+    frauds = silver.where(_pos()).select(*by, *TOP_FRAUD_COLUMNS)
+    return windows.top_k_with_ties(frauds, F.desc_nulls_last("Amount"), k, "amount_rank", by)
 
 
 def rate_by_day_hour(silver: DataFrame) -> DataFrame:

@@ -59,6 +59,24 @@ def test_each_version_equals_a_rebuild(spark, deliveries, scratch_dir, monkeypat
     assert len(totals) == 16 and len({(r[0], r[2], r[3]) for r in totals}) == 4
 
 
+def test_files_taken_in_together(spark, deliveries, scratch_dir, monkeypatch):
+    root, files = f"{scratch_dir}/gold-together", list(deliveries.values())
+    rows = files[0].unionByName(files[1]).unionByName(files[3])
+    with monkeypatch.context() as m:  # cut off after two versions
+        m.setattr(gold_refresh.versions, "publish", lambda spark, at, *a, _publish=versions.publish, **b: (
+            _publish(spark, at, *a, **b) if b["after"] < 2 else 1 / 0))
+        with pytest.raises(ZeroDivisionError):
+            gold_refresh.refresh_files(spark, rows, list(deliveries), root, buckets=4)
+    assert versions.versions(spark, root) == [1, 2]
+    gold_refresh.refresh_files(spark, rows, list(deliveries), root, buckets=4)
+    assert versions.versions(spark, root) == [1, 2, 3, 4]
+    assert versions.versions(spark, f"{root}/transactions") == [1, 2]  # one for each refresh, not for each file
+    for k in range(1, 5):
+        record = versions.read_version(spark, root, k)
+        for name, expected in rebuilt(files[:k]).items():
+            assert rows_of(spark.read.parquet(record[name])) == expected, (k, name)
+
+
 def test_report_over_delivery_files(spark, data_dir):
     source = f"{data_dir}/sf0.1"
     found = rows_of(queries.gold_versions(spark, source))
