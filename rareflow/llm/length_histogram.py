@@ -22,7 +22,7 @@ def encoded_lengths(docs: DataFrame, tokenizer_path: str, text_col: str = "text"
         tokenizer = word_tokenizer(tokenizer_path)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            ids = tokenizer.encode([t or "" for t in batch.column(0).to_pylist()])
+            ids = tokenizer.encode(batch.column(0))
             return pa.RecordBatch.from_arrays([pa.array([len(x) // 4 for x in ids], pa.int64())], names=["length"])
 
         return step

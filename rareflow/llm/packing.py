@@ -24,6 +24,10 @@ from rareflow.operators.windows import positions
 from rareflow.sources.lake import checkpoint_root
 
 
+#: Documents tokenized at once, which then share the work on their new words.
+ROWS = 2048
+
+
 class Plan:
     """Places for `counts[length]` pieces: runs of (length, pieces, first sequence, pieces
     per sequence, offset in the sequence)."""
@@ -119,7 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows = []
-            for at, ids in enumerate(tokenizer.encode([t or "" for t in batch.column(1).to_pylist()], end_id)):
+            for at, ids in enumerate(tokenizer.encode(batch.column(1), end_id)):
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start:start + 4 * capacity]
                     rows.append((at, piece, start // 4, len(part) // 4, zlib.crc32(part), part))
@@ -135,7 +139,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     schema = (f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, piece int, start bigint, length bigint, "
               "ids_crc32 bigint" + ", ids binary" * with_ids)
-    return map_slices(docs.select(id_col, F.col(text_col).cast("string")), make, schema)
+    return map_slices(docs.select(id_col, F.col(text_col).cast("string")), make, schema, rows=ROWS)
 
 
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1, id_col: str = "doc_id",
