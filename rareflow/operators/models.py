@@ -7,6 +7,7 @@ weighted by the silver class weight, so training runs distributed on the executo
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -21,6 +22,9 @@ from rareflow.operators.quality import invalid_reason
 
 _DEFAULT = ModelConfig()
 
+#: Most training rows of a partition. While a forest grows, a task reads several KB for each of its rows.
+TASK_ROWS = 100_000
+
 
 def raw_features() -> Column:
     """The 33 model features as an array of doubles, in FEATURE_COLUMNS order."""
@@ -92,6 +96,19 @@ def _ml_frame(df: DataFrame, column: str = "features") -> DataFrame:
     return df.withColumns({"_fvec": array_to_vector(F.col(column)), "_label": F.col("Class").cast("double")})
 
 
+def spread(train: DataFrame, most: int = TASK_ROWS) -> DataFrame:
+    """Training rows in partitions of about `most` rows if any partition has more, else as they are.
+
+    A solver reads a whole partition per task in each of its passes, and files of rows that
+    compress well make large partitions. Rows are sorted within their new partitions, so that a
+    forest's bootstrap draws the same ones in every run.
+    """
+    sizes = train.groupBy(F.spark_partition_id().alias("part")).count().agg(F.max("count"), F.sum("count")).first()
+    if (sizes[0] or 0) <= most:
+        return train
+    return train.repartition(math.ceil(sizes[1] / most)).sortWithinPartitions("txn_id", "Class")
+
+
 def logistic_estimator(cfg: ModelConfig = _DEFAULT, max_iter: int | None = None, tol: float = 1e-6,
                        standardization: bool = True) -> LogisticRegression:
     return LogisticRegression(featuresCol="_fvec", labelCol="_label", weightCol="class_weight",

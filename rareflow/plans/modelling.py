@@ -39,7 +39,7 @@ class TrainedModels:
 
     def _fitted(self, fit):
         """`fit` on the train rows, persisted while its solver iterates over them."""
-        rows = self.train.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = models.spread(self.train).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return fit(rows, self.cfg)
         finally:

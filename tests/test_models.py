@@ -80,3 +80,16 @@ def test_scaler_fitted_on_train_rows_only(spark, data_dir):
     expected = models.fit_scaler(train)
     assert np.allclose(trained.scaler.means, expected.means, rtol=1e-12)
     assert trained.test.where(F.col("split") != "test").count() == 0
+
+
+def test_training_rows_are_dealt_to_partitions_of_bounded_size(spark, data_dir, monkeypatch):
+    rows = spark.range(0, 1000, 1, 1).select(F.col("id").alias("txn_id"), F.lit(0).alias("Class"))
+    sizes = [r["count"] for r in models.spread(rows, 300).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 300
+    assert models.spread(rows, 1000) is rows
+
+    monkeypatch.setattr(models, "fit_forest", lambda train, cfg: train.rdd.glom().map(len).collect())
+    monkeypatch.setattr(models.spread, "__defaults__", (500,))
+    silver = build_silver(read_card_txns(spark, f"{data_dir}/sf0.01").coalesce(1))
+    trained = modelling.train_models(spark, silver)
+    assert max(trained.forest) <= 550 and sum(trained.forest) == trained.train.count()
