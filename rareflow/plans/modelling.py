@@ -142,7 +142,7 @@ def next_day_backtest(txns: DataFrame, cfg: ModelConfig = _DEFAULT) -> DataFrame
     train = models.feature_vectors(build_silver(usable.where(first_day)))
     test = models.feature_vectors(build_silver(usable.where(~first_day)))
     scaler = models.fit_scaler(train)
-    rows = models.standardize(train, scaler).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = models.spread(models.standardize(train, scaler)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = {"forest": models.fit_forest(rows, cfg),
                   "logistic": models.fit_logistic(rows, cfg, max_iter=1000, tol=1e-12, standardization=False)}
