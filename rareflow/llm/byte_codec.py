@@ -10,11 +10,12 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterable
-from itertools import chain
+from collections.abc import Callable
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,14 +28,17 @@ from rareflow.sources.lake import checkpoint_root
 WORDS = 150_000
 #: Documents encoded at once.
 ROWS = 2048
-#: Characters above which a part is long, and the rank of a pair that isn't joined.
-LONG, NONE = 40, 1 << 30
+#: Characters above which a part is long, characters merged at once (they stay in the processor's
+#: cache), and the rank of a pair that isn't joined.
+LONG, TOGETHER, NONE = 40, 30_000, 1 << 30
 
 #: White space as Unicode defines it.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How byte-level BPE splits text, for text whose other letters, digits, spaces and signs are
 #: written as A, 0, tab and #.
 PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+#: The same for many words at once, each ended by a zero character, which is found alone.
+ENDED = re.compile(PARTS.pattern.replace(r"[^\sA", r"[^\s\x00A").replace(r"(?!\S)", r"(?![^\s\x00])") + r"|\x00", re.ASCII)
 
 
 def _byte_signs() -> list[str]:
@@ -60,6 +64,13 @@ class _Kinds(dict):
         return ord(kind)
 
 
+def _concatenated(ids: pa.Array, places: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The values at `places` one after another, cut into groups of `sizes` values."""
+    ends, packed = lexicon.raw(ids.take(pa.array(places)))
+    ends = ends[np.cumsum(np.append(0, sizes), dtype=np.int64)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(packed)])
+
+
 class ByteCodec:
     """Encodes text as the tokenizer's own library does, and decodes ids."""
 
@@ -78,11 +89,15 @@ class ByteCodec:
         keys = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs])
         self.order = np.argsort(keys)
         self.pairs = keys[self.order]
+        self.byte_ranks = self._ranks(np.repeat(self.byte_ids, 256), np.tile(self.byte_ids, 256))
         self.special = {t["content"]: array("I", [t["id"]]).tobytes() for t in added}
         self.specials = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
+        #: Texts that can't be cut before every space, in Arrow's way of writing patterns.
+        self.odd = "|".join([rf"\x00|[{SPACES}]{{3}}|[{SPACES}]{{2}}\z", *map(re.escape, self.special)])
         value = {s: b for b, s in enumerate(signs)}
         self.bytes = {i: bytes(map(value.__getitem__, token)) for token, i in vocab.items()}
         self.bytes |= {t["id"]: t["content"].encode() for t in added}
+        self.written = pa.array([self.bytes.get(i, b"") for i in range(max(self.bytes) + 1)], pa.large_binary())
         self.kinds = _Kinds(self.library.pre_tokenizer.pre_tokenize_str)
         self.lexicon = lexicon.Lexicon(lexicon_name) if lexicon_name else None
 
@@ -115,15 +130,15 @@ class ByteCodec:
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         return np.where(self.pairs[at] == key, self.order[at], NONE)
 
-    def merge(self, parts: list[str]) -> list[bytes]:
-        """Packed ids of parts. In each, the neighbours that come first in the vocabulary's order
-        are joined wherever they stand, until none can be; all parts take a step at once."""
-        raw = [part.encode() for part in parts]
-        sizes = np.array([len(r) for r in raw], dtype=np.int64)
-        ids = self.byte_ids[np.frombuffer(b"".join(raw), dtype=np.uint8)]
-        owner = np.repeat(np.arange(len(raw)), sizes)
+    def merge(self, signs: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of parts, and how many each has, from their bytes and sizes. In each part, the
+        neighbours that come first in the vocabulary's order are joined wherever they stand,
+        until none can be; all parts take a step at once."""
+        signs, sizes = signs.astype(np.int64), sizes.copy()
+        ids = self.byte_ids[signs]
+        owner = np.repeat(np.arange(len(sizes)), sizes)
         rank = np.full(len(ids), NONE)  # of each token with the next one
-        rank[:-1] = np.where(owner[1:] == owner[:-1], self._ranks(ids[:-1], ids[1:]), NONE)
+        rank[:-1] = np.where(owner[1:] == owner[:-1], self.byte_ranks[signs[:-1] << 8 | signs[1:]], NONE)
         while (rank != NONE).any():
             best = np.minimum.reduceat(rank, np.flatnonzero(np.diff(owner, prepend=-1)))
             at = np.flatnonzero((rank == np.repeat(best, sizes[sizes > 0])) & (rank != NONE))
@@ -139,53 +154,113 @@ class ByteCodec:
                 right = np.minimum(left + 1, len(ids) - 1)
                 same = (owner[left] == owner[right]) & (left < right)
                 rank[left] = np.where(same, self._ranks(ids[left], ids[right]), NONE)
-        packed, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
-        return [packed[a:b] for a, b in zip([0, *ends], ends)]
-
-    def encode_parts(self, parts: list[str]) -> dict[str, bytes]:
-        """Packed ids by part; long parts are merged alone, as they take many steps."""
-        short = [p for p in parts if len(p) <= LONG]
-        found = dict(zip(short, self.merge(short)))
-        return found | {p: self.merge([p])[0] for p in parts if len(p) > LONG}
-
-    def _looked_up(self, words: Iterable[str]) -> dict[str, bytes | None]:
-        return dict(zip(words, self.lexicon.lookup([w.encode() for w in words]) if self.lexicon else [None] * len(words)))
-
-    def encode_words(self, words: Iterable[str]) -> list[bytes]:
-        """Packed ids of distinct words: looked up, or else merged part by part."""
-        ids = self._looked_up(words)
-        ids |= {content: self.special[content] for content in self.special.keys() & ids.keys()}
-        unseen = {w: self.parts(w) for w, found in ids.items() if found is None}
-        parts = self._looked_up(set(chain.from_iterable(unseen.values())))
-        parts |= self.encode_parts([part for part, found in parts.items() if found is None])
-        ids |= {w: b"".join(map(parts.__getitem__, of)) for w, of in unseen.items()}
-        return list(ids.values())
+        return ids, sizes
+
+    def encode_parts(self, parts: pa.Array) -> pa.Array:
+        """Packed ids of parts. Those of like size are merged together, as they take as many
+        steps, and long ones alone."""
+        order = np.argsort(pc.binary_length(parts).to_numpy(), kind="stable")
+        ends, signs = lexicon.raw(parts.take(pa.array(order)))
+        sizes = np.diff(ends)
+        cuts = np.flatnonzero((np.diff(ends[1:] // TOGETHER) > 0) | (sizes > LONG)[1:]) + 1
+        merged = [self.merge(signs[ends[a]:ends[b]], sizes[a:b]) for a, b in zip([0, *cuts], [*cuts, len(parts)]) if a < b]
+        ids, sizes = (np.concatenate([np.zeros(0, dtype=np.int64), *x]) for x in (zip(*merged) if merged else [(), ()]))
+        return lexicon.pack(ids, np.append(0, np.cumsum(sizes))).take(pa.array(np.argsort(order)))
+
+    def _joined(self, words: pa.Array, sizes: np.ndarray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """Packed ids of groups of `sizes` words. Each distinct word is looked up once, and those
+        that the lexicon lacks are encoded by `encode`."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary
+        place = self.lexicon.places(distinct) if self.lexicon else np.full(len(distinct), -1)
+        lacking = place < 0
+        ids = encode(distinct.filter(pa.array(lacking)))
+        if self.lexicon:
+            place[lacking] = len(self.lexicon.packed) + np.arange(len(ids))
+            ids = pa.concat_arrays([self.lexicon.packed, ids])
+        else:
+            place = np.arange(len(distinct))
+        return _concatenated(ids, place[coded.indices.to_numpy()], sizes)
+
+    def _split(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The parts of all words, and how many each word has."""
+        ended = pc.binary_join(pa.LargeListArray.from_arrays([0, len(words)], words), pa.scalar("\x00", words.type))[0].as_py() + "\x00"
+        if ended.count("\x00") != len(words):
+            split = [self.parts(word) for word in words.to_pylist()]
+            return pa.array(chain.from_iterable(split), pa.large_string()), np.array([len(s) for s in split], dtype=np.int64)
+        kinds = ended if ended.isascii() else ended.translate(self.kinds)
+        found = ENDED.findall(kinds)
+        if kinds is not ended:
+            ends = list(accumulate(map(len, found)))
+            found = [ended[a:b] for a, b in zip([0, *ends], ends)]
+        parts = pa.array(found, pa.large_string())
+        end = pc.equal(parts, "\x00")
+        sizes = np.diff(np.flatnonzero(end.to_numpy(zero_copy_only=False)), prepend=-1) - 1
+        return parts.filter(pc.invert(end)), sizes
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """Packed ids of words, from those of their parts."""
+        ids = self._joined(*self._split(words), self.encode_parts)
+        special = pc.is_in(words, pa.array(self.special, words.type))
+        return pc.replace_with_mask(ids, special, pa.array(
+            [self.special[w] for w in words.filter(special).to_pylist()], ids.type))
+
+    def encode_texts(self, texts: pa.Array) -> pa.Array:
+        """Ids of whole texts, packed as little-endian 32-bit."""
+        texts = texts.cast(pa.large_string())
+        odd = pc.match_substring_regex(texts, self.odd)
+        split = texts.filter(pc.invert(odd))
+        for space in " \n":
+            split = pc.replace_substring(split, space, "\x00" + space)
+        split = pc.split_pattern(split, "\x00")
+        others = [self.words(text) for text in texts.filter(odd).to_pylist()]
+        words = pa.concat_arrays([split.flatten(), pa.array(chain.from_iterable(others), pa.large_string())])
+        sizes = np.append(pc.list_value_length(split).to_numpy(), [len(w) for w in others]).astype(np.int64)
+        ids = self._joined(words, sizes, self.encode_words)
+        return ids.take(pa.array(np.argsort(np.argsort(odd.to_numpy(zero_copy_only=False), kind="stable")))) if others else ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts, packed as little-endian 32-bit."""
-        split = [self.words(t) for t in texts]
-        words = set(chain.from_iterable(split))
-        ids = dict(zip(words, self.encode_words(words)))
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+        return self.encode_texts(pa.array(texts, pa.large_string())).to_pylist()
 
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode(errors="replace")
 
+    def decode_texts(self, ids: pa.Array) -> pa.Array:
+        """The texts of many rows of packed ids."""
+        ends, packed = lexicon.raw(ids)
+        written = _concatenated(self.written, packed[ends[0]:ends[-1]].view("<u4"), np.diff(ends) // 4)
+        try:
+            return written.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:  # ids that end within a character
+            return pa.array(map(self.decode, ids.to_pylist()), pa.string())
+
+
+def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(word, n): how often each batch of texts holds the words between spaces or line breaks that
+    a lexicon can keep. Far fewer rows than words travel from here."""
+
+    def make():
+        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+            words = pc.split_pattern(pc.replace_substring(batch.column(0), "\n", " "), " ").flatten()
+            size = pc.binary_length(words)
+            short = words.filter(pc.and_(pc.greater(size, 0), pc.less(size, lexicon.LONGEST)))
+            return pa.RecordBatch.from_arrays(short.value_counts().flatten(), names=["word", "n"])
+
+        return step
+
+    return map_slices(docs.select(F.col(text_col).cast("string")), make, "word string, n bigint", rows=2 * ROWS)
+
 
 def frequent_words(docs: DataFrame, text_col: str = "text", most: int = WORDS) -> list[str]:
-    """The `most` words between spaces or line breaks that all texts together hold most often
-    (ties in code-point order)."""
-    text = F.translate(F.col(text_col).cast("string"), "\n", " ")
-    words = docs.select(F.explode(F.split(text, " ")).alias("word"))
-    short = words.where(F.octet_length("word").between(1, lexicon.LONGEST - 1))
-    top = short.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(most)
+    """The `most` words that all texts together hold most often (ties in code-point order)."""
+    top = word_counts(docs, text_col).groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
     return [r.word for r in top.select("word").toLocalIterator()]
 
 
 def compile_words(codec: ByteCodec, words: list[str]) -> dict[bytes, bytes]:
     """Packed ids of words, with and without a space before them."""
-    both = [w for word in words for w in (word, " " + word)]
-    return {w.encode(): ids for w, ids in zip(both, codec.encode_words(both))}
+    both = pa.array([w for word in words for w in (word, " " + word)], pa.large_string())
+    return dict(zip(both.cast(pa.large_binary()).to_pylist(), codec.encode_words(both).to_pylist()))
 
 
 _codecs: dict[tuple, ByteCodec] = {}
@@ -214,10 +289,9 @@ def encode_decode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         c = codec(tokenizer_path, name)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            coded = c.encode([t or "" for t in batch.column(1).to_pylist()])
-            return pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(coded, pa.binary()), pa.array(map(c.decode, coded), pa.string())],
-                names=[id_col, "ids", "decoded"])
+            ids = c.encode_texts(batch.column(1).fill_null(""))
+            return pa.RecordBatch.from_arrays([batch.column(0), ids.cast(pa.binary()), c.decode_texts(ids)],
+                                              names=[id_col, "ids", "decoded"])
 
         return step
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
@@ -75,6 +76,20 @@ def save(spark: SparkSession, ids: dict[bytes, bytes], folder: str) -> str:
     return name
 
 
+def raw(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where the values of a large string or binary array begin and end, and the bytes of all."""
+    _, ends, packed = values.buffers()
+    if not len(values):
+        return np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.uint8)
+    return np.frombuffer(ends, np.int64)[values.offset:values.offset + len(values) + 1], np.frombuffer(packed or b"", np.uint8)
+
+
+def pack(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Groups of ids, each packed as little-endian 32-bit integers. `ends` begins with 0."""
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [
+        None, pa.py_buffer(4 * ends.astype(np.int64)), pa.py_buffer(ids.astype("<i4", copy=False).tobytes())])
+
+
 class Lexicon:
     """A compiled lexicon, opened in a task."""
 
@@ -84,15 +99,15 @@ class Lexicon:
         self.keys, self.targets, self.outputs, rest = np.split(data[2:], [n, 2 * n, 3 * n])
         self.ends, self.ids = rest[:words + 1], rest[words + 1:]
         self.start = int(self.keys[-1]) >> SYMBOL_BITS if n else 0
+        self.packed = pack(self.ids, self.ends)  # of all words in sorted order
 
-    def places(self, words: list[bytes]) -> np.ndarray:
+    def places(self, words: list[bytes] | pa.Array) -> np.ndarray:
         """Each word's place in sorted order, or -1 if the lexicon lacks it."""
         place = np.full(len(words), -1, dtype=np.int64)
-        sizes = np.array([len(w) for w in words], dtype=np.int64)
         if not len(self.keys) or not len(words):
             return place
-        symbols = np.frombuffer(b"".join(words), dtype=np.uint8)
-        begins = np.cumsum(sizes) - sizes
+        ends, symbols = raw(words if isinstance(words, pa.Array) else pa.array(words, pa.large_binary()))
+        begins, sizes = ends[:-1], np.diff(ends)
         rows = np.flatnonzero((sizes > 0) & (sizes <= LONGEST))
         state, total = np.full(len(rows), self.start), np.zeros(len(rows), dtype=np.int64)
         for step in range(LONGEST + 1):
@@ -113,6 +128,4 @@ class Lexicon:
     def lookup(self, words: list[bytes]) -> list[bytes | None]:
         """Each word's ids as little-endian 32-bit integers, or None."""
         place = self.places(words)
-        begin, end = 4 * self.ends[place].astype(np.int64), 4 * self.ends[np.minimum(place + 1, len(self.ends) - 1)]
-        flat = memoryview(self.ids).cast("B") if len(self.ids) else b""
-        return [bytes(flat[a:b]) if p >= 0 else None for p, a, b in zip(place.tolist(), begin.tolist(), end.tolist())]
+        return self.packed.take(pa.array(place, mask=place < 0)).to_pylist()

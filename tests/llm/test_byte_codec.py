@@ -1,6 +1,9 @@
 """Byte-level encoding against the tokenizer's own library."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -39,6 +42,26 @@ def test_merging_equals_the_library(byte_file):
     assert [own.decode(c) for c in cut] == [library.decode(np.frombuffer(c, "<u4").tolist(), skip_special_tokens=False) for c in cut]
 
 
+def test_words_are_counted_before_they_travel(make_docs):
+    texts = ["b a  b\nc", None, "", "a b " * 50 + "x" * 40, "\u00e9 c"]
+    counts = Counter(w for t in texts for w in (t or "").replace("\n", " ").split(" ") if 0 < len(w) < 32)
+    docs = make_docs(texts)
+    assert byte_codec.frequent_words(docs) == sorted(counts, key=lambda w: (-counts[w], w))
+    assert byte_codec.frequent_words(docs, most=2) == ["b", "a"]
+    docs.sparkSession.createDataFrame([("a a b",)] * 1000, "text string").coalesce(1).createOrReplaceTempView("repeats")
+    counted = byte_codec.word_counts(docs.sparkSession.table("repeats")).collect()
+    assert sorted((r.word, r.n) for r in counted) == [("a", 2000), ("b", 1000)]
+
+
+def test_parts_of_many_words_at_once(byte_file):
+    own = byte_codec.ByteCodec(byte_file)
+    words = ["", " it's", " a1.", "\n\u00c9t\u00e9,12", "\t \u00a0x", "don't  ", "\u3000", " \u4e2d\u6587!?"]
+    for some in (words, words + ["a\x00b"], []):
+        parts, sizes = own._split(pa.array(some, pa.large_string()))
+        assert parts.to_pylist() == [p for w in some for p in own.parts(w)]
+        assert sizes.tolist() == [len(own.parts(w)) for w in some]
+
+
 def test_lexicon_knows_its_words_and_no_others(spark, scratch_dir):
     rng = np.random.default_rng(2)
     stems = ["".join(map(chr, rng.integers(97, 101, n))).encode() for n in rng.integers(1, 8, 900)]
