@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rareflow.llm.batches import map_slices
 from rareflow.llm.links import bucket_links, components, shared_buckets
-from rareflow.llm.shingles import multipliers, word_set
+from rareflow.llm.shingles import multipliers, word_sets
 from rareflow.sources.lake import checkpoint_root
 
 THRESHOLD, RECALL = 0.8, 0.995
@@ -42,7 +42,7 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, runs: int) -> DataFra
             return np.array([(shingles * f).min() for f in factors], dtype=np.uint64).view(np.int64)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            sets = [word_set(t or "") for t in batch.column(1).to_pylist()]
+            sets = word_sets([t or "" for t in batch.column(1).to_pylist()])
             return pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                 pa.array([sample(s) if len(s) else None for s in sets], pa.list_(pa.int64()))], names=["id", "set", "path"])
@@ -84,7 +84,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.coalesce(F.min("id"), F.xxhash64("set")).alias("item"), F.count("*").alias("weight"), F.first("path").alias("path")).checkpoint()
     contents = (docs.select(F.col(id_col).cast("bigint").alias("item"), F.col(text_col).cast("string").alias("content"))
                 .join(classes.select("item", "weight"), "item"))
-    links = bucket_links(_split(classes, runs), contents, word_set, threshold)
+    links = bucket_links(_split(classes, runs), contents, word_sets, threshold)
     roots = components(links.select(F.col("item").alias("a"), F.col("low").alias("b")))
     by_item = links.groupBy("item").agg(F.sum("links").alias("links")).join(roots, "item", "left")
     by_set = classes.join(by_item, "item", "left").select(

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from rareflow.llm.batches import map_slices
 from rareflow.llm.links import bucket_links, components, shared_buckets
-from rareflow.llm.shingles import character_set, line_codes, multipliers
+from rareflow.llm.shingles import character_sets, line_codes, multipliers
 from rareflow.llm.sieve import passes, sieve
 from rareflow.sources.lake import checkpoint_root
 
@@ -119,14 +119,15 @@ def first_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 threshold: float = THRESHOLD) -> DataFrame:
     """(id, places): the lines of each document, from 0, that stand for their component."""
     checkpoint_root(docs.sparkSession)
-    lines = _lines(docs, id_col, text_col).checkpoint()
-    distinct = lines.groupBy("line").agg(F.first("bands").alias("bands")).checkpoint()
+    # From here on each distinct line is one row, with the first place that has it.
+    distinct = (_lines(docs, id_col, text_col).groupBy("line")
+                .agg(F.min(F.struct("id", "place")).alias("first"), F.first("bands").alias("bands")).checkpoint())
     members = shared_buckets(_shared_keys(distinct)).select("item", "bucket", "n").distinct().checkpoint()
     contents = _texts(docs, text_col, sieve(members.select("item"))).withColumn("weight", F.lit(1))
-    links = bucket_links(members, contents, character_set, threshold)
+    links = bucket_links(members, contents, character_sets, threshold)
     roots = components(links.select(F.col("item").alias("a"), F.col("low").alias("b")))
-    return (lines.select("id", "place", "line").join(roots.withColumnRenamed("item", "line"), "line", "left")
-            .groupBy(F.coalesce("component", "line").alias("component")).agg(F.min(F.struct("id", "place")).alias("first"))
+    return (distinct.select("first", "line").join(roots.withColumnRenamed("item", "line"), "line", "left")
+            .groupBy(F.coalesce("component", "line").alias("component")).agg(F.min("first").alias("first"))
             .groupBy(F.col("first.id").alias("id")).agg(F.collect_list("first.place").alias("places")))
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from rareflow.llm.batches import groups
 
-#: Items of a block, and columns of shared elements multiplied at once.
-BLOCK, COLUMNS = 256, 4096
+#: Items of a block, items of small buckets compared at once, and columns of shared elements multiplied at once.
+BLOCK, TOGETHER, COLUMNS = 256, 32, 4096
 
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
@@ -70,25 +70,29 @@ def _lowest(linked: np.ndarray, items: np.ndarray) -> np.ndarray:
         low = new
 
 
-def _compare(group: dict[str, list], elements: Callable[[str], np.ndarray], threshold: float) -> pa.RecordBatch:
-    items, side = np.array(group["item"], dtype=np.int64), np.array(group["side"])
-    linked = similar([elements(c) for c in group["content"]], threshold)
-    if group["lo"][0] != group["hi"][0]:
-        linked &= side[:, None] != side
+def _compare(group: dict[str, list], elements: Callable[[list[str]], list[np.ndarray]], threshold: float) -> pa.RecordBatch:
+    """Compare the items of one bucket's blocks, or of several small buckets at once."""
+    items, side, bucket, lo, hi = (np.array(group[name], dtype=np.int64) for name in ("item", "side", "bucket", "lo", "hi"))
+    contents = list(dict.fromkeys(group["content"]))
+    sets = dict(zip(contents, elements(contents)))
+    linked = similar([sets[content] for content in group["content"]], threshold)
+    for part in (bucket, lo, hi):
+        linked &= part[:, None] == part
+    linked &= (lo == hi) | (side[:, None] != side)
     # A pair that shares several buckets counts in the smallest of them.
-    bucket = group["bucket"][0]
-    earlier = overlaps([np.array([b for b in buckets if b < bucket], dtype=np.int64) for buckets in group["buckets"]])
+    earlier = overlaps([np.array([b for b in buckets if b < own], dtype=np.int64)
+                        for own, buckets in zip(group["bucket"], group["buckets"])])
     counts = (linked & (earlier == 0)) @ np.array(group["weight"], dtype=np.int64)
     return pa.RecordBatch.from_arrays([pa.array(items), pa.array(counts.astype(np.int64)),
                                        pa.array(_lowest(linked, items))], names=["item", "links", "low"])
 
 
-def bucket_links(members: DataFrame, contents: DataFrame, elements: Callable[[str], np.ndarray],
+def bucket_links(members: DataFrame, contents: DataFrame, elements: Callable[[list[str]], list[np.ndarray]],
                  threshold: float) -> DataFrame:
     """Compare all items of each bucket: (item, links, low) for items with a link.
 
     `members` has (item, bucket, n), `contents` (item, content, weight) with a row per item.
-    `elements` makes an item's set from its content; `links` adds up the weights of the other
+    `elements` makes the items' sets from their contents; `links` adds up the weights of the other
     items with a similarity of `threshold` or more, each once; `low` is an item that the item
     is connected with, for `components`.
     """
@@ -104,7 +108,7 @@ def bucket_links(members: DataFrame, contents: DataFrame, elements: Callable[[st
     block = ["bucket", "lo", "hi"]
 
     def run(batches):
-        for group in groups(batches, block):
+        for group in groups(batches, block, TOGETHER):
             if len(group["item"]) > 1:
                 yield _compare(group, elements, threshold)
 
